@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.labels import family_label, gender_label, ownership_label
 from padron.operators.joins import balanced_join
-from padron.plans.profile import bridge_hot_keys
+from padron.plans.profile import bridge_hot_keys, matched_pairs
 from padron.sources.register import Register
 
 # Relative standard deviation asked of the distinct-owner estimate: 1%, well inside a 5% bound.
@@ -85,19 +85,10 @@ def vehicles_per_owner(personas: DataFrame, pertenencias: DataFrame, vehiculos:
     )
 
 
-def _owned_pairs(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict) -> DataFrame:
-    """Distinct matched (persona, vehiculo) pairs."""
-    per_pair = _known_vehicle_pairs(pertenencias, vehiculos, hot)
-    return balanced_join(
-        per_pair.select("persona", "vehiculo"), personas.select("id_persona"), "persona", "id_persona",
-        how="left_semi", hot=hot.get("persona"),
-    )
-
-
 def owners_per_vehicle(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame) -> DataFrame:
     """Per vehicle with matches: its plate and number of distinct owners."""
     hot = bridge_hot_keys(pertenencias)
-    per_vehicle = _owned_pairs(personas, pertenencias, vehiculos, hot).groupBy("vehiculo").agg(
+    per_vehicle = matched_pairs(personas, pertenencias, vehiculos, hot).groupBy("vehiculo").agg(
         F.count(F.lit(1)).alias("duenos")
     )
     return per_vehicle.join(
@@ -112,7 +103,7 @@ def distinct_owners_approx(personas: DataFrame, pertenencias: DataFrame, vehicul
     of owner ids by kind; the few kinds are the only groups.
     """
     hot = bridge_hot_keys(pertenencias)
-    pairs = _owned_pairs(personas, pertenencias, vehiculos, hot)
+    pairs = matched_pairs(personas, pertenencias, vehiculos, hot)
     kinds = vehiculos.select("n_serie", "tipo_vehiculo")
     with_kind = balanced_join(pairs, kinds, "vehiculo", "n_serie", hot=hot.get("vehiculo"))
     return with_kind.groupBy("tipo_vehiculo").agg(

@@ -41,6 +41,26 @@ def matches(
     return balanced_join(joined, vehicles, "vehiculo", "n_serie", hot=hot.get("vehiculo"))
 
 
+def matched_pairs(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
+    """Distinct (persona, vehiculo) pairs that have at least one match.
+
+    Repeats are collapsed first (within each task, then once per pair), so the joins that check the
+    person and vehicle exist only see distinct pairs.
+    """
+    hot = hot or {}
+    pairs = (
+        pertenencias.select("persona", "vehiculo")
+        .where(F.col("persona").isNotNull() & F.col("vehiculo").isNotNull())
+        .dropDuplicates()
+    )
+    pairs = balanced_join(
+        pairs, vehiculos.select("n_serie"), "vehiculo", "n_serie", how="left_semi", hot=hot.get("vehiculo")
+    )
+    return balanced_join(
+        pairs, personas.select("id_persona"), "persona", "id_persona", how="left_semi", hot=hot.get("persona")
+    )
+
+
 def joined_people_vehicles(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """The twelve-column match: person, both flags and the vehicle's kind, plate and fuel."""
     m = matches(personas, pertenencias, vehiculos, hot)
