@@ -56,6 +56,11 @@ def ownership_label_counts(personas: DataFrame, pertenencias: DataFrame, vehicul
     return labelled.groupBy("Genero", "DomicilioPropio").agg(F.sum("n").cast("bigint").alias("filas"))
 
 
+def ownership_label_counts_of_profile(profile: DataFrame) -> DataFrame:
+    """Rows of an already labelled profile per (Genero, DomicilioPropio)."""
+    return profile.groupBy("Genero", "DomicilioPropio").agg(F.count(F.lit(1)).alias("filas"))
+
+
 def family_class_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame) -> DataFrame:
     """Classified stored rows per (gender label, family class).
 
