@@ -1,0 +1,23 @@
+"""Partitioning helpers.
+
+A table stored as one large Parquet row group, or a handful of files, scans in fewer tasks than the
+cluster has cores, and every narrow step after the scan (joins against broadcast tables, text
+encoding, per-row expressions) then runs in those few tasks. ``spread`` redistributes such a plan
+over the session's default parallelism. Large inputs already scan in many tasks, and then it
+changes nothing and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` tasks (default: the session's
+    default parallelism) when it has fewer partitions; otherwise ``df`` unchanged."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

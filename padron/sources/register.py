@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from padron.operators.partitioning import spread
+
 TABLES = ("personas", "vehiculos", "pertenencias", "domicilios", "familias", "lineas_csv")
 
 
@@ -40,7 +42,8 @@ class Register:
 
     @property
     def pertenencias(self) -> DataFrame:
-        return self.table("pertenencias")
+        """The belongings bridge, the large table every match starts from, spread over the cores."""
+        return spread(self.table("pertenencias"))
 
     @property
     def domicilios(self) -> DataFrame:
@@ -52,4 +55,5 @@ class Register:
 
     @property
     def lineas_csv(self) -> DataFrame:
-        return self.table("lineas_csv")
+        """Raw source lines, spread over the cores for parsing."""
+        return spread(self.table("lineas_csv"))
