@@ -43,9 +43,9 @@ def _with_person(rows: DataFrame, personas: DataFrame, columns: tuple[str, ...],
     return balanced_join(rows, people, "persona", "id_persona", hot=hot.get("persona"))
 
 
-def ownership_label_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame) -> DataFrame:
+def ownership_label_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """Profile rows per (Genero, DomicilioPropio); a NULL ownership label is a group of its own."""
-    hot = bridge_hot_keys(pertenencias)
+    hot = hot or {}
     per_flags = _known_vehicle_pairs(pertenencias, vehiculos, hot, ("casa", "ordenador"))
     per_person_flags = per_flags.groupBy("persona", "casa", "ordenador").agg(F.sum("n").alias("n"))
     labelled = _with_person(per_person_flags, personas, ("genero",), hot).select(
@@ -61,12 +61,12 @@ def ownership_label_counts_of_profile(profile: DataFrame) -> DataFrame:
     return profile.groupBy("Genero", "DomicilioPropio").agg(F.count(F.lit(1)).alias("filas"))
 
 
-def family_class_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame) -> DataFrame:
+def family_class_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """Classified stored rows per (gender label, family class).
 
     Both labels depend on the person only, so matched belongings are counted per person first.
     """
-    hot = bridge_hot_keys(pertenencias)
+    hot = hot or {}
     per_pair = _known_vehicle_pairs(pertenencias, vehiculos, hot)
     per_person = per_pair.groupBy("persona").agg(F.sum("n").alias("n"))
     labelled = _with_person(per_person, personas, ("genero", "familiares"), hot).select(
@@ -77,9 +77,9 @@ def family_class_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos:
     return labelled.groupBy("genero", "Familia").agg(F.sum("n").cast("bigint").alias("filas"))
 
 
-def vehicles_per_owner(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame) -> DataFrame:
+def vehicles_per_owner(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """Per owner with matches: matched belonging rows and distinct matched vehicles."""
-    hot = bridge_hot_keys(pertenencias)
+    hot = hot or {}
     per_pair = _known_vehicle_pairs(pertenencias, vehiculos, hot)
     owned = balanced_join(
         per_pair, personas.select("id_persona"), "persona", "id_persona", how="left_semi", hot=hot.get("persona")
@@ -90,9 +90,9 @@ def vehicles_per_owner(personas: DataFrame, pertenencias: DataFrame, vehiculos:
     )
 
 
-def owners_per_vehicle(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame) -> DataFrame:
+def owners_per_vehicle(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """Per vehicle with matches: its plate and number of distinct owners."""
-    hot = bridge_hot_keys(pertenencias)
+    hot = hot or {}
     per_vehicle = matched_pairs(personas, pertenencias, vehiculos, hot).groupBy("vehiculo").agg(
         F.count(F.lit(1)).alias("duenos")
     )
@@ -101,13 +101,16 @@ def owners_per_vehicle(personas: DataFrame, pertenencias: DataFrame, vehiculos:
     ).select("n_serie", "matricula", "duenos")
 
 
-def distinct_owners_approx(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, rsd: float = DISTINCT_OWNERS_RSD) -> DataFrame:
+def distinct_owners_approx(
+    personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None,
+    rsd: float = DISTINCT_OWNERS_RSD,
+) -> DataFrame:
     """Per raw vehicle kind among matches (NULL a kind of its own): estimated distinct owners.
 
     HyperLogLog++ sketches are built within each task and merged, so the estimate needs no shuffle
     of owner ids by kind; the few kinds are the only groups.
     """
-    hot = bridge_hot_keys(pertenencias)
+    hot = hot or {}
     pairs = matched_pairs(personas, pertenencias, vehiculos, hot)
     kinds = vehiculos.select("n_serie", "tipo_vehiculo")
     with_kind = balanced_join(pairs, kinds, "vehiculo", "n_serie", hot=hot.get("vehiculo"))
@@ -161,28 +164,28 @@ GROUP BY v.n_serie, v.matricula
 def ownership_label_counts_from(spark: SparkSession, folder: str) -> DataFrame:
     """Profile rows per gender and ownership label, for the register in ``folder``."""
     reg = Register(spark, folder)
-    return ownership_label_counts(reg.personas, reg.pertenencias, reg.vehiculos)
+    return ownership_label_counts(reg.personas, reg.pertenencias, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
 def family_class_counts_from(spark: SparkSession, folder: str) -> DataFrame:
     """Classified rows per gender label and family class, for the register in ``folder``."""
     reg = Register(spark, folder)
-    return family_class_counts(reg.personas, reg.pertenencias, reg.vehiculos)
+    return family_class_counts(reg.personas, reg.pertenencias, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
 def vehicles_per_owner_from(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet size of every owner in the register in ``folder``."""
     reg = Register(spark, folder)
-    return vehicles_per_owner(reg.personas, reg.pertenencias, reg.vehiculos)
+    return vehicles_per_owner(reg.personas, reg.pertenencias, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
 def owners_per_vehicle_from(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct owners of every vehicle in the register in ``folder``."""
     reg = Register(spark, folder)
-    return owners_per_vehicle(reg.personas, reg.pertenencias, reg.vehiculos)
+    return owners_per_vehicle(reg.personas, reg.pertenencias, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
 def distinct_owners_approx_from(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct owners per vehicle kind in the register in ``folder``."""
     reg = Register(spark, folder)
-    return distinct_owners_approx(reg.personas, reg.pertenencias, reg.vehiculos)
+    return distinct_owners_approx(reg.personas, reg.pertenencias, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))

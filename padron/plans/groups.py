@@ -49,4 +49,4 @@ def co_owner_groups_from(spark: SparkSession, folder: str) -> DataFrame:
     """Co-owner groups of the register in ``folder``."""
     reg = Register(spark, folder)
     bridge = reg.pertenencias
-    return co_owner_groups(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(bridge))
+    return co_owner_groups(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))

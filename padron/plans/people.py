@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import fold_text, gender_label, is_numeric, ownership_label
-from padron.operators.joins import balanced_join
+from padron.operators.joins import balanced_join, find_hot_keys
 from padron.plans.profile import bridge_hot_keys
 from padron.sources.literal import literal_table
 from padron.sources.register import Register
@@ -38,11 +38,15 @@ def postcode_numeric_check(domicilios: DataFrame) -> DataFrame:
     return domicilios.select("c_postal").distinct().select("c_postal", is_numeric("c_postal").alias("es_numerico"))
 
 
-def person_addresses(personas: DataFrame, domicilios: DataFrame) -> DataFrame:
-    """People joined to each of their address rows; people without an address give no row."""
+def person_addresses(personas: DataFrame, domicilios: DataFrame, hot: dict | None = None) -> DataFrame:
+    """People joined to each of their address rows; people without an address give no row.
+
+    ``hot`` holds the address file's hot person keys.
+    """
     people = personas.select("id_persona", "nombre")
     addresses = domicilios.select("persona", "pais", "provincia", "ciudad", "c_postal", "puerta")
-    return addresses.join(people, addresses["persona"] == people["id_persona"], "inner").select(
+    joined = balanced_join(addresses, people, "persona", "id_persona", hot=(hot or {}).get("persona"))
+    return joined.select(
         "id_persona", "nombre", "pais", "provincia", "ciudad", "c_postal", "puerta"
     )
 
@@ -136,7 +140,8 @@ def postcode_numeric_check_from(spark: SparkSession, folder: str) -> DataFrame:
 def person_addresses_from(spark: SparkSession, folder: str) -> DataFrame:
     """People with their addresses, for the register in ``folder``."""
     reg = Register(spark, folder)
-    return person_addresses(reg.personas, reg.domicilios)
+    domicilios = reg.domicilios
+    return person_addresses(reg.personas, domicilios, find_hot_keys(domicilios, ["persona"]))
 
 
 def gender_literal_lookup_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,4 +153,4 @@ def electric_vehicle_owners_from(spark: SparkSession, folder: str) -> DataFrame:
     """Owners of electric vehicles in the register in ``folder``."""
     reg = Register(spark, folder)
     bridge = reg.pertenencias
-    return electric_vehicle_owners(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(bridge))
+    return electric_vehicle_owners(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))

@@ -95,18 +95,24 @@ def ownership_profile(personas: DataFrame, pertenencias: DataFrame, vehiculos: D
 
 
 def ownership_profile_with_address(
-    personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, domicilios: DataFrame, hot: dict | None = None
+    personas: DataFrame,
+    pertenencias: DataFrame,
+    vehiculos: DataFrame,
+    domicilios: DataFrame,
+    hot: dict | None = None,
+    address_hot: dict | None = None,
 ) -> DataFrame:
     """The profile with the owner's province and town: one row per match and address of its owner.
 
     Addresses are attached to people before the bridge is joined, so the large bridge is shuffled
-    once on the person key; owners without an address give no row.
+    once on the person key; owners without an address give no row. ``hot`` holds the bridge's hot
+    keys and ``address_hot`` the address file's.
     """
     hot = hot or {}
-    people = personas.select("id_persona", "nombre", "genero").join(
-        domicilios.select(F.col("persona").alias("dom_persona"), "provincia", "ciudad"),
-        F.col("id_persona") == F.col("dom_persona"),
-        "inner",
+    addresses = domicilios.select(F.col("persona").alias("dom_persona"), "provincia", "ciudad")
+    people = balanced_join(
+        addresses, personas.select("id_persona", "nombre", "genero"), "dom_persona", "id_persona",
+        hot=(address_hot or {}).get("persona"),
     ).drop("dom_persona")
     bridge = pertenencias.select("persona", "vehiculo", "casa", "ordenador")
     joined = balanced_join(bridge, people, "persona", "id_persona", hot=hot.get("persona"))
@@ -163,20 +169,22 @@ def ownership_profile_from(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled ownership profile of the register in ``folder``."""
     reg = Register(spark, folder)
     bridge = reg.pertenencias
-    return ownership_profile(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(bridge))
+    return ownership_profile(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
 def joined_people_vehicles_from(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve-column match of the register in ``folder``."""
     reg = Register(spark, folder)
     bridge = reg.pertenencias
-    return joined_people_vehicles(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(bridge))
+    return joined_people_vehicles(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
 def ownership_profile_with_address_from(spark: SparkSession, folder: str) -> DataFrame:
     """The profile with the owner's province and town, for the register in ``folder``."""
     reg = Register(spark, folder)
     bridge = reg.pertenencias
+    domicilios = reg.domicilios
     return ownership_profile_with_address(
-        reg.personas, bridge, reg.vehiculos, reg.domicilios, bridge_hot_keys(bridge)
+        reg.personas, bridge, reg.vehiculos, domicilios, bridge_hot_keys(reg.pertenencias_raw),
+        find_hot_keys(domicilios, ["persona"]),
     )

@@ -125,7 +125,7 @@ def belongings_orphans_from(spark: SparkSession, folder: str) -> DataFrame:
     """
     reg = Register(spark, folder)
     bridge = reg.pertenencias
-    judged = orphan_reason(bridge, reg.personas, reg.vehiculos, bridge_hot_keys(bridge))
+    judged = orphan_reason(bridge, reg.personas, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
     out = work_path(spark, "belongings-quarantine")
     write_quarantine(judged, out)
     return read_quarantine(spark, out)

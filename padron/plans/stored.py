@@ -87,7 +87,7 @@ def query_people(spark: SparkSession, table: str) -> DataFrame:
 def _people_table(spark: SparkSession, folder: str) -> tuple[str, str]:
     reg = Register(spark, folder)
     bridge = reg.pertenencias
-    rows = stored_rows(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(bridge))
+    rows = stored_rows(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
     database = unique_name("padron")
     load_people_table(spark, rows, database, work_path(spark, "personas-export"))
     return database, f"{database}.{PEOPLE_TABLE}"

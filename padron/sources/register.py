@@ -40,6 +40,11 @@ class Register:
     def vehiculos(self) -> DataFrame:
         return self.table("vehiculos")
 
+    @property
+    def pertenencias_raw(self) -> DataFrame:
+        """The belongings bridge exactly as stored, for metadata-only passes such as key counts."""
+        return self.table("pertenencias")
+
     @property
     def pertenencias(self) -> DataFrame:
         """The belongings bridge, the large table every match starts from, spread over the cores."""

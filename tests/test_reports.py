@@ -127,11 +127,11 @@ def test_fold_text_composes_accents(spark):
     from padron.functions.labels import fold_text
 
     # Composed, decomposed, upper-case and padded spellings of one fuel name, and a near miss.
-    values = ["eléctrico", "eléctrico", " ELÉCTRICO ", "Électrico", "electrico"]
+    values = ["el\u00e9ctrico", "ele\u0301ctrico", " ELE\u0301CTRICO ", "\u00c9lectrico", "electrico"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     folded = [r.f for r in df.select(fold_text("v").alias("f")).collect()]
-    assert folded[:3] == ["eléctrico"] * 3
-    assert folded[3] == "électrico"
+    assert folded[:3] == ["el\u00e9ctrico"] * 3
+    assert folded[3] == "\u00e9lectrico"
     assert folded[4] == "electrico"
 
 
@@ -162,3 +162,28 @@ def test_orphans_are_written_apart(spark, sf0001):
     n_quarantined = spark.read.parquet(quarantined).count()
     assert n_matched + n_quarantined == reg.pertenencias.count()
     assert spark.read.parquet(quarantined).where(F.col("motivo").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_with_salted_hot_keys(spark, odd, name):
+    from padron.operators.joins import CONF_ROWS_PER_TASK
+
+    job, sql, _ = CASES[name]
+    spark.conf.set(CONF_ROWS_PER_TASK, "40")
+    try:
+        df = job(spark, odd)
+        assert_same_bag(df, odd, sql)
+    finally:
+        spark.conf.unset(CONF_ROWS_PER_TASK)
+
+
+def test_hot_keys_are_found_and_bounded(spark, odd):
+    from padron.operators.joins import find_hot_keys
+    from padron.sources.register import Register
+
+    bridge = Register(spark, odd).pertenencias_raw
+    hot = find_hot_keys(bridge, ["persona", "vehiculo"], rows_per_task=40)
+    _, counts = duck_rows(odd, "SELECT persona, COUNT(*) FROM pertenencias WHERE persona IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 40")
+    assert hot["persona"] == {p: -(-n // 40) for p, n in counts}
+    total = bridge.count()
+    assert len(hot["persona"]) <= total // 40
