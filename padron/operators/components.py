@@ -36,20 +36,20 @@ def _normalize(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     both = edges.select(F.col("hi").alias("src"), F.col("lo").alias("dst")).unionByName(
         edges.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
     )
     smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")).withColumnRenamed("src", "node")
     larger = both.where(F.col("dst") > F.col("src"))
-    hot = find_hot_keys(larger, ["src"])["src"]
+    hot = find_hot_keys(larger, ["src"], total_rows=n_edges)["src"]
     linked = balanced_join(larger, smallest, "src", "node", hot=hot)
     return _normalize(linked, "dst", "m")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "node")
-    hot = find_hot_keys(edges, ["hi"])["hi"]
+    hot = find_hot_keys(edges, ["hi"], total_rows=n_edges)["hi"]
     linked = balanced_join(edges, smallest, "hi", "node", hot=hot)
     to_smallest = linked.select(F.col("lo").alias("a"), F.col("m").alias("b")).unionByName(
         smallest.select(F.col("node").alias("a"), F.col("m").alias("b"))
@@ -58,14 +58,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Every node with a smaller neighbour has exactly one, and that neighbour has none smaller."""
-    several = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not several.isEmpty():
-        return False
-    centres_with_parent = edges.select("lo").join(
-        edges.select(F.col("hi").alias("lo")), "lo", "left_semi"
+    """Every node with a smaller neighbour has exactly one, and that neighbour has none smaller.
+
+    One aggregation per node: how many smaller neighbours it has, and whether it has a larger one.
+    """
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
     )
-    return centres_with_parent.isEmpty()
+    per_node = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    broken = per_node.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1)))
+    return broken.isEmpty()
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -79,7 +81,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     for _ in range(MAX_ROUNDS):
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        # Both steps keep at most as many edges as they receive.
+        n_edges = current.count()
+        current = _large_star(current, n_edges).checkpoint(eager=True)
+        current = _small_star(current, n_edges).checkpoint(eager=True)
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))

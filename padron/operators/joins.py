@@ -32,10 +32,12 @@ def find_hot_keys(
     columns: list[str],
     *,
     rows_per_task: int | None = None,
+    total_rows: int | None = None,
 ) -> dict[str, HotKeys]:
     """For each column, the keys with more than ``rows_per_task`` rows and how many buckets each needs.
 
-    A table with no more rows than the threshold has no hot key. Otherwise one aggregation counts
+    A table with no more rows than the threshold has no hot key (``total_rows``, when the caller
+    knows it, saves counting). Otherwise one aggregation counts
     every key of every listed column (partial counts are combined in each
     task before the shuffle, so only key counts move). At most rows/rows_per_task keys can pass the
     threshold, which bounds what is brought to the driver. NULL keys are left out: they never
@@ -43,7 +45,7 @@ def find_hot_keys(
     """
     spark = df.sparkSession
     rows_per_task = int(rows_per_task or spark.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    if df.count() <= rows_per_task:
+    if (df.count() if total_rows is None else total_rows) <= rows_per_task:
         return {c: {} for c in columns}
     key_type = {df.schema[c].dataType for c in columns}
     if len(key_type) == 1:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from padron.functions.labels import fold_text
 from padron.operators.joins import balanced_join
 from padron.plans.profile import bridge_hot_keys
 from padron.session import work_path
@@ -92,6 +93,36 @@ def conflicting_belongings(pertenencias: DataFrame) -> DataFrame:
     )
 
 
+def address_orphans(domicilios: DataFrame, personas: DataFrame) -> DataFrame:
+    """Address rows, repeats kept, whose person is NULL or names nobody: the rows the address join
+    drops. The person ids are unique, so an anti join keeps each address row at most once."""
+    people = personas.select(F.col("id_persona").alias("_pk"))
+    return domicilios.join(people, domicilios["persona"] == people["_pk"], "left_anti")
+
+
+def plate_key(matricula: Column) -> Column:
+    """A number plate without spaces or hyphens, upper-cased: '0123-bcd ' and '0123 BCD' match."""
+    return F.upper(F.regexp_replace(matricula, "[ -]", ""))
+
+
+def shared_plates(vehiculos: DataFrame) -> DataFrame:
+    """Normalized plates held by more than one vehicle, with how many vehicles hold each."""
+    keyed = vehiculos.select(plate_key(F.col("matricula")).alias("placa")).where(
+        F.col("placa").isNotNull() & (F.col("placa") != "")
+    )
+    return keyed.groupBy("placa").agg(F.count(F.lit(1)).alias("vehiculos")).where(F.col("vehiculos") > 1)
+
+
+def vehicle_kind_fuel_counts(vehiculos: DataFrame) -> DataFrame:
+    """Vehicles per kind and fuel after folding case, surrounding spaces and accent encoding, so
+    spelling variants of one value count together; NULL stays a group of its own."""
+    return (
+        vehiculos.select(fold_text("tipo_vehiculo").alias("tipo"), fold_text("combustible").alias("combustible"))
+        .groupBy("tipo", "combustible")
+        .agg(F.count(F.lit(1)).alias("vehiculos"))
+    )
+
+
 BELONGINGS_ORPHANS_SQL = """
 SELECT b.persona, b.vehiculo, b.casa, b.ordenador, b.registrado,
        CASE WHEN p.id_persona IS NULL AND v.n_serie IS NULL THEN 'ambos'
@@ -118,6 +149,44 @@ HAVING COUNT(DISTINCT (casa, ordenador)) >= 2
 """
 
 
+ADDRESS_ORPHANS_SQL = """
+SELECT d.* FROM domicilios d
+WHERE NOT EXISTS (SELECT 1 FROM personas p WHERE p.id_persona = d.persona)
+"""
+
+SHARED_PLATES_SQL = """
+SELECT upper(regexp_replace(matricula, '[ -]', '', 'g')) AS placa, COUNT(*) AS vehiculos
+FROM vehiculos
+WHERE matricula IS NOT NULL AND upper(regexp_replace(matricula, '[ -]', '', 'g')) <> ''
+GROUP BY 1
+HAVING COUNT(*) > 1
+"""
+
+VEHICLE_KIND_FUEL_COUNTS_SQL = """
+SELECT lower(nfc_normalize(trim(tipo_vehiculo, ' '))) AS tipo,
+       lower(nfc_normalize(trim(combustible, ' '))) AS combustible,
+       COUNT(*) AS vehiculos
+FROM vehiculos
+GROUP BY 1, 2
+"""
+
+
+def address_orphans_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Address rows of the register in ``folder`` that belong to no known person."""
+    reg = Register(spark, folder)
+    return address_orphans(reg.domicilios, reg.personas)
+
+
+def shared_plates_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates shared by several vehicles in the register in ``folder``."""
+    return shared_plates(Register(spark, folder).vehiculos)
+
+
+def vehicle_kind_fuel_counts_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles per folded kind and fuel in the register in ``folder``."""
+    return vehicle_kind_fuel_counts(Register(spark, folder).vehiculos)
+
+
 def belongings_orphans_from(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the orphan belongings of the register in ``folder`` and return the quarantine.
 

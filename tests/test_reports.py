@@ -31,6 +31,11 @@ CASES = {
                            "persona bigint, vehiculo bigint, casa tinyint, ordenador tinyint, registrado timestamp, motivo string"),
     "duplicate_belongings": (quality.duplicate_belongings_from, quality.DUPLICATE_BELONGINGS_SQL,
                              "persona bigint, vehiculo bigint, casa tinyint, ordenador tinyint, registrado timestamp, veces bigint"),
+    "address_orphans": (quality.address_orphans_from, quality.ADDRESS_ORPHANS_SQL,
+                        "persona bigint, pais string, provincia string, ciudad string, c_postal string, puerta string"),
+    "shared_plates": (quality.shared_plates_from, quality.SHARED_PLATES_SQL, "placa string, vehiculos bigint"),
+    "vehicle_kind_fuel_counts": (quality.vehicle_kind_fuel_counts_from, quality.VEHICLE_KIND_FUEL_COUNTS_SQL,
+                                 "tipo string, combustible string, vehiculos bigint"),
     "conflicting_belongings": (quality.conflicting_belongings_from, quality.CONFLICTING_BELONGINGS_SQL,
                                "persona bigint, vehiculo bigint, variantes bigint, filas bigint"),
     "ownership_label_counts": (counts.ownership_label_counts_from, counts.OWNERSHIP_LABEL_COUNTS_SQL,
