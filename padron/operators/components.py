@@ -17,6 +17,7 @@ salted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,17 +58,22 @@ def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     return _normalize(to_smallest, "a", "b")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Every node with a smaller neighbour has exactly one, and that neighbour has none smaller.
+def _round_state(edges: DataFrame) -> tuple[int, bool]:
+    """(number of edges, whether the edges form one star per component), in one aggregation.
 
-    One aggregation per node: how many smaller neighbours it has, and whether it has a larger one.
+    Stars mean: every node with a smaller neighbour has exactly one, and that neighbour has none
+    smaller. Per node, count its smaller neighbours and note whether it has a larger one.
     """
     roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
         edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
     )
     per_node = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    broken = per_node.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1)))
-    return broken.isEmpty()
+    broken = (F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))
+    state = per_node.agg(
+        F.coalesce(F.sum("up"), F.lit(0)).alias("edges"),
+        F.coalesce(F.max(broken.cast("int")), F.lit(0)).alias("broken"),
+    ).first()
+    return int(state["edges"]), state["broken"] == 0
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -79,12 +85,15 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     checkpoint_root(edges.sparkSession)
     current = _normalize(edges, a, b).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
-        if _is_star_forest(current):
+        n_edges, stars = _round_state(current)
+        if stars:
             break
-        # Both steps keep at most as many edges as they receive.
-        n_edges = current.count()
-        current = _large_star(current, n_edges).checkpoint(eager=True)
-        current = _small_star(current, n_edges).checkpoint(eager=True)
+        # Both steps keep at most as many edges as they receive. The large-star result is read
+        # twice by the small-star step, so it is kept while that step runs; the round's output is
+        # checkpointed, which cuts the lineage once per round.
+        large = _large_star(current, n_edges).persist(StorageLevel.MEMORY_AND_DISK)
+        current = _small_star(large, n_edges).checkpoint(eager=True)
+        large.unpersist()
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))

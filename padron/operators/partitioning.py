@@ -1,10 +1,11 @@
 """Partitioning helpers.
 
 A table stored as one large Parquet row group, or a handful of files, scans in fewer tasks than the
-cluster has cores, and every narrow step after the scan (joins against broadcast tables, text
-encoding, per-row expressions) then runs in those few tasks. ``spread`` redistributes such a plan
-over the session's default parallelism. Large inputs already scan in many tasks, and then it
-changes nothing and adds no shuffle.
+cluster has cores, and every narrow step after the scan then runs in those few tasks; when such a
+plan is written as files that are later read one task per file (text with values spanning lines),
+the reload is just as narrow. ``spread`` redistributes such a plan over the session's default
+parallelism. Large inputs already scan in many tasks, and then it changes nothing and adds no
+shuffle.
 """
 
 from __future__ import annotations

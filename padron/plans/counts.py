@@ -2,7 +2,7 @@
 approximate distinct owners per vehicle kind.
 
 Each report first reduces the bridge to counts per key (combined within each task before the
-shuffle), then joins the reduced rows to the person and vehicle tables. A fleet owner's millions of
+shuffle), then joins the reduced rows to the person table. A fleet owner's millions of
 belongings therefore meet the person table as a handful of partial counts.
 """
 
@@ -20,21 +20,22 @@ from padron.sources.register import Register
 DISTINCT_OWNERS_RSD = 0.01
 
 
-def _known_vehicle_pairs(
-    pertenencias: DataFrame, vehiculos: DataFrame, hot: dict, extra: tuple[str, ...] = ()
-) -> DataFrame:
-    """Rows per (persona, vehiculo, *extra) of belongings whose vehicle exists, as column ``n``.
-
-    ``hot`` holds the bridge's hot keys; a key of the reduced rows has at most as many rows as in
-    the bridge, so they cover every hot key here too.
-    """
-    per_key = (
-        pertenencias.where(F.col("persona").isNotNull() & F.col("vehiculo").isNotNull())
-        .groupBy("persona", "vehiculo", *extra)
-        .agg(F.count(F.lit(1)).alias("n"))
+def _known_vehicle_rows(pertenencias: DataFrame, vehiculos: DataFrame, hot: dict, columns: tuple[str, ...]) -> DataFrame:
+    """Belonging rows (the listed columns) with a person key and an existing vehicle, repeats kept."""
+    rows = pertenencias.select("persona", "vehiculo", *columns).where(
+        F.col("persona").isNotNull() & F.col("vehiculo").isNotNull()
     )
     return balanced_join(
-        per_key, vehiculos.select("n_serie"), "vehiculo", "n_serie", how="left_semi", hot=hot.get("vehiculo")
+        rows, vehiculos.select("n_serie"), "vehiculo", "n_serie", how="left_semi", hot=hot.get("vehiculo")
+    )
+
+
+def _known_vehicle_pairs(pertenencias: DataFrame, vehiculos: DataFrame, hot: dict) -> DataFrame:
+    """Rows per (persona, vehiculo) of belongings whose vehicle exists, as column ``n``."""
+    return (
+        _known_vehicle_rows(pertenencias, vehiculos, hot, ())
+        .groupBy("persona", "vehiculo")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
@@ -46,8 +47,8 @@ def _with_person(rows: DataFrame, personas: DataFrame, columns: tuple[str, ...],
 def ownership_label_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """Profile rows per (Genero, DomicilioPropio); a NULL ownership label is a group of its own."""
     hot = hot or {}
-    per_flags = _known_vehicle_pairs(pertenencias, vehiculos, hot, ("casa", "ordenador"))
-    per_person_flags = per_flags.groupBy("persona", "casa", "ordenador").agg(F.sum("n").alias("n"))
+    known = _known_vehicle_rows(pertenencias, vehiculos, hot, ("casa", "ordenador"))
+    per_person_flags = known.groupBy("persona", "casa", "ordenador").agg(F.count(F.lit(1)).alias("n"))
     labelled = _with_person(per_person_flags, personas, ("genero",), hot).select(
         gender_label("genero").alias("Genero"),
         ownership_label("casa", "ordenador").alias("DomicilioPropio"),
@@ -67,8 +68,8 @@ def family_class_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos:
     Both labels depend on the person only, so matched belongings are counted per person first.
     """
     hot = hot or {}
-    per_pair = _known_vehicle_pairs(pertenencias, vehiculos, hot)
-    per_person = per_pair.groupBy("persona").agg(F.sum("n").alias("n"))
+    known = _known_vehicle_rows(pertenencias, vehiculos, hot, ())
+    per_person = known.groupBy("persona").agg(F.count(F.lit(1)).alias("n"))
     labelled = _with_person(per_person, personas, ("genero", "familiares"), hot).select(
         gender_label("genero").alias("genero"),
         family_label("familiares").alias("Familia"),
