@@ -93,6 +93,25 @@ def conflicting_belongings(pertenencias: DataFrame) -> DataFrame:
     )
 
 
+def current_belongings(pertenencias: DataFrame) -> DataFrame:
+    """Per (persona, vehiculo) pair with both keys: the flags of its latest registration and how
+    many rows the pair has.
+
+    Rows can be re-sent, arrive late or carry newer flags for the same pair. The latest row has the
+    greatest ``registrado`` (a NULL registration counts as oldest); among equal times the greater
+    flags win, so the answer does not depend on arrival order. A maximum over a struct is combined
+    within each task before the shuffle, so a pair repeated millions of times moves as one partial
+    result per task.
+    """
+    latest = F.max(F.struct("registrado", "casa", "ordenador")).alias("ultimo")
+    return (
+        pertenencias.where(F.col("persona").isNotNull() & F.col("vehiculo").isNotNull())
+        .groupBy("persona", "vehiculo")
+        .agg(latest, F.count(F.lit(1)).alias("registros"))
+        .select("persona", "vehiculo", "ultimo.registrado", "ultimo.casa", "ultimo.ordenador", "registros")
+    )
+
+
 def address_orphans(domicilios: DataFrame, personas: DataFrame) -> DataFrame:
     """Address rows, repeats kept, whose person is NULL or names nobody: the rows the address join
     drops. The person ids are unique, so an anti join keeps each address row at most once."""
@@ -149,6 +168,20 @@ HAVING COUNT(DISTINCT (casa, ordenador)) >= 2
 """
 
 
+CURRENT_BELONGINGS_SQL = """
+SELECT persona, vehiculo, registrado, casa, ordenador, registros
+FROM (
+  SELECT *,
+         ROW_NUMBER() OVER (PARTITION BY persona, vehiculo
+                            ORDER BY registrado DESC NULLS LAST, casa DESC NULLS LAST,
+                                     ordenador DESC NULLS LAST) AS rn,
+         COUNT(*) OVER (PARTITION BY persona, vehiculo) AS registros
+  FROM pertenencias
+  WHERE persona IS NOT NULL AND vehiculo IS NOT NULL
+)
+WHERE rn = 1
+"""
+
 ADDRESS_ORPHANS_SQL = """
 SELECT d.* FROM domicilios d
 WHERE NOT EXISTS (SELECT 1 FROM personas p WHERE p.id_persona = d.persona)
@@ -171,6 +204,11 @@ GROUP BY 1, 2
 """
 
 
+def current_belongings_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest flags of every person-vehicle pair in the register in ``folder``."""
+    return current_belongings(Register(spark, folder).pertenencias)
+
+
 def address_orphans_from(spark: SparkSession, folder: str) -> DataFrame:
     """Address rows of the register in ``folder`` that belong to no known person."""
     reg = Register(spark, folder)

@@ -31,6 +31,8 @@ CASES = {
                            "persona bigint, vehiculo bigint, casa tinyint, ordenador tinyint, registrado timestamp, motivo string"),
     "duplicate_belongings": (quality.duplicate_belongings_from, quality.DUPLICATE_BELONGINGS_SQL,
                              "persona bigint, vehiculo bigint, casa tinyint, ordenador tinyint, registrado timestamp, veces bigint"),
+    "current_belongings": (quality.current_belongings_from, quality.CURRENT_BELONGINGS_SQL,
+                           "persona bigint, vehiculo bigint, registrado timestamp, casa tinyint, ordenador tinyint, registros bigint"),
     "address_orphans": (quality.address_orphans_from, quality.ADDRESS_ORPHANS_SQL,
                         "persona bigint, pais string, provincia string, ciudad string, c_postal string, puerta string"),
     "shared_plates": (quality.shared_plates_from, quality.SHARED_PLATES_SQL, "placa string, vehiculos bigint"),
