@@ -7,7 +7,9 @@ folder or table see only committed files. Running totals keep their state in the
 republished whole after each micro-batch, which is idempotent if a batch is replayed.
 
 Every ``start_*`` function returns the running ``StreamingQuery``; with ``available_now`` it
-processes what has landed and stops, which suits scheduled incremental runs.
+processes what has landed and stops, which suits scheduled incremental runs. ``hot`` takes the
+bridge's hot keys as found on its history (``find_hot_keys``): the stream's rows of those keys are
+salted against the static tables exactly as in the batch jobs.
 """
 
 from __future__ import annotations
@@ -48,22 +50,24 @@ def append_to_folder(rows: DataFrame, output: str, checkpoint: str, available_no
 
 
 def start_ownership_profile(
-    belongings: DataFrame, personas: DataFrame, vehiculos: DataFrame, output: str, checkpoint: str, **trigger
+    belongings: DataFrame, personas: DataFrame, vehiculos: DataFrame, output: str, checkpoint: str,
+    hot: dict | None = None, **trigger,
 ) -> StreamingQuery:
     """Append the profile rows of each arriving belonging to ``output``."""
-    return append_to_folder(ownership_profile(personas, belongings, vehiculos), output, checkpoint, **trigger)
+    return append_to_folder(ownership_profile(personas, belongings, vehiculos, hot), output, checkpoint, **trigger)
 
 
 def start_orphans(
-    belongings: DataFrame, personas: DataFrame, vehiculos: DataFrame, output: str, checkpoint: str, **trigger
+    belongings: DataFrame, personas: DataFrame, vehiculos: DataFrame, output: str, checkpoint: str,
+    hot: dict | None = None, **trigger,
 ) -> StreamingQuery:
     """Append arriving belongings whose person or vehicle is NULL or unknown, with the reason."""
-    return append_to_folder(belongings_orphans(belongings, personas, vehiculos), output, checkpoint, **trigger)
+    return append_to_folder(belongings_orphans(belongings, personas, vehiculos, hot), output, checkpoint, **trigger)
 
 
 def start_people_table(
     belongings: DataFrame, personas: DataFrame, vehiculos: DataFrame, database: str, checkpoint: str,
-    table: str = PEOPLE_TABLE, available_now: bool = True, interval: str | None = None,
+    table: str = PEOPLE_TABLE, hot: dict | None = None, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
     """Append the stored twelve-column rows of arriving belongings to ``database.table``.
 
@@ -74,19 +78,19 @@ def start_people_table(
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
     catalog.create_table(spark, name, STORED_PERSONAS)
-    rows = stored_rows(personas, belongings, vehiculos)
+    rows = stored_rows(personas, belongings, vehiculos, hot)
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).toTable(name)
 
 
 def start_label_counts(
     belongings: DataFrame, personas: DataFrame, vehiculos: DataFrame, table: str, checkpoint: str,
-    available_now: bool = True, interval: str | None = None,
+    hot: dict | None = None, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
     """Keep running profile counts per (Genero, DomicilioPropio) in the checkpoint's state and
     publish the whole current table to ``table`` after each micro-batch. No time window: late rows
     still count."""
-    counts = ownership_label_counts_of_profile(ownership_profile(personas, belongings, vehiculos))
+    counts = ownership_label_counts_of_profile(ownership_profile(personas, belongings, vehiculos, hot))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").format("parquet").saveAsTable(table)

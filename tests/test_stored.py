@@ -126,3 +126,22 @@ def test_text_round_trip_of_awkward_values(spark):
     assert bag(back.collect()) == bag(df.where(F.col("id") < 6).collect())
     write_text(df, path)
     assert bag(read_text(spark, path, df.schema).collect()) == bag(df.collect())
+
+
+def test_refresh_rerun_after_stop_before_drop(spark, sf0001):
+    from padron.schemas import CLASSIFIED_PERSONAS
+
+    reg = Register(spark, sf0001)
+    rows = stored.stored_rows(reg.personas, reg.pertenencias, reg.vehiculos)
+    done, stopped = unique_name("t"), unique_name("t")
+    for database in (done, stopped):
+        stored.load_people_table(spark, rows, database, work_path(spark, "t-export"))
+    assert stored.refresh_families(spark, done, work_path(spark, "t-class"))
+    # Stop after the classification was reloaded but before the map was dropped.
+    table = f"{stopped}.personas"
+    classified = stored.classify_families(spark.table(table))
+    catalog.export_and_reload(spark, classified, stopped, table, CLASSIFIED_PERSONAS, work_path(spark, "t-class"))
+    assert "familiares" in spark.table(table).columns
+    assert stored.refresh_families(spark, stopped, work_path(spark, "t-class"))
+    assert spark.table(table).columns == spark.table(f"{done}.personas").columns
+    assert bag(spark.table(table).collect()) == bag(spark.table(f"{done}.personas").collect())
