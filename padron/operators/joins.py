@@ -101,7 +101,7 @@ def balanced_join(
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
 
-    hashable = [F.col(c) for c, t in big.dtypes if not t.startswith("map")]
+    hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
     hot_big = _hot_table(big, big_key, hot)
     salted_big = (
         big.join(hot_big, big[big_key] == hot_big[_HOT_KEY], "left")
