@@ -35,3 +35,11 @@ def test_spread_only_widens_narrow_plans(spark):
     wide = spark.range(100).repartition(6)
     assert spread(wide, 4) is wide
     assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from padron.__main__ import main
+
+    out = str(tmp_path / "perfil")
+    assert main(["run", "family_totals", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == Register(spark, sf0001).personas.count()
