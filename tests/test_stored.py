@@ -145,3 +145,13 @@ def test_refresh_rerun_after_stop_before_drop(spark, sf0001):
     assert stored.refresh_families(spark, stopped, work_path(spark, "t-class"))
     assert spark.table(table).columns == spark.table(f"{done}.personas").columns
     assert bag(spark.table(table).collect()) == bag(spark.table(f"{done}.personas").collect())
+
+
+def test_drop_column_keeps_order_and_rows(spark, sf0001):
+    table = stored._vehicle_table(spark, sf0001)
+    before = bag(spark.table(table).drop("n_ruedas").collect())
+    catalog.drop_column(spark, table, "N_RUEDAS")
+    assert spark.table(table).columns == ["n_serie", "tipo_vehiculo", "matricula", "combustible"]
+    assert bag(spark.table(table).collect()) == before
+    with pytest.raises(catalog.ColumnError):
+        catalog.drop_column(spark, table, "n_ruedas")
