@@ -103,16 +103,23 @@ def _swap_in(spark: SparkSession, table: str, staging: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def replace_content(spark: SparkSession, table: str, content: DataFrame) -> None:
+def replace_content(
+    spark: SparkSession, table: str, content: DataFrame, bucket_by: tuple[str, int] | None = None
+) -> None:
     """Make ``content`` the table's rows and schema by rewrite and swap.
 
     ``content`` may read the table itself: it is fully written to staging before the table is
-    touched, so an error while computing it leaves the table as it was.
+    touched, so an error while computing it leaves the table as it was. ``bucket_by`` (column,
+    buckets) stores the table bucketed and sorted by that column.
     """
     recover(spark, table)
     staging = _sibling(table, _STAGING)
+    writer = content.write.format("parquet")
+    if bucket_by:
+        column, buckets = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
     try:
-        content.write.format("parquet").saveAsTable(staging)
+        writer.saveAsTable(staging)
     except Exception:
         drop_table(spark, staging)
         raise

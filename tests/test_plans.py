@@ -57,3 +57,25 @@ def test_profile_scans_are_pruned_and_filtered(spark, sf0001, capsys):
     assert not any(c in people_schema for c in ("edad", "altura", "peso"))
     assert not any(c in vehicles_schema for c in ("matricula", "combustible", "n_ruedas"))
     assert "IsNotNull(persona)" in plan and "IsNotNull(vehiculo)" in plan
+
+
+def test_bucketed_dimensions_are_not_shuffled(spark, sf0001, capsys):
+    from padron.operators.layout import bucketed_copy
+    from padron.session import unique_name
+
+    reg = Register(spark, sf0001)
+    database = unique_name("t")
+    people = bucketed_copy(spark, reg.personas, f"{database}.personas", "id_persona", 8)
+    vehicles = bucketed_copy(spark, reg.vehiculos, f"{database}.vehiculos", "n_serie", 8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = ownership_profile(people, reg.pertenencias_raw, vehicles)
+        plan = _plan(df, capsys)
+        exchanges = re.findall(r"hashpartitioning\((\w+)#", plan)
+        assert "SortMergeJoin" in plan
+        # Only the bridge side is shuffled, once per join key; the bucketed tables are read as is.
+        assert sorted(exchanges) == ["persona", "vehiculo"]
+        assert df.count() == ownership_profile(reg.personas, reg.pertenencias_raw, reg.vehiculos).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
