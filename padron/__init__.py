@@ -14,5 +14,3 @@ Modules:
 - ``padron.plans``: the register's jobs, each a function of the session and a table folder.
 - ``padron.streaming``: the same jobs kept current while belongings or source files arrive.
 """
-
-__all__ = ["schemas"]

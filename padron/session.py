@@ -8,7 +8,6 @@ the session's warehouse folder so jobs still have a place every task can reach.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,13 +56,3 @@ def work_path(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog identifier that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by non-Spark code (tests, JDBC URLs)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of shuffle partitions the session plans with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200") or os.cpu_count() or 8)
