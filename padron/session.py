@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins and coalesces
-# partitions from runtime sizes, splits skewed sort-merge partitions, and timestamps are UTC.
+# partitions from runtime sizes, splits skewed sort-merge partitions, timestamps are UTC, and
+# checkpoint files of rounds no longer referenced are removed by Spark.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
