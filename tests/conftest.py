@@ -21,7 +21,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
