@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 CONF_ROWS_PER_TASK = "padron.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
+# Optional column identifying each stored row (see ``row_identity``). When the large side carries
+# it, salts come from it, so exact copies of one row are spread too; otherwise from the row content.
+ROW_ID = "_fila"
+
 _SALT_LEFT = "_salt_l"
 _SALT_RIGHT = "_salt_r"
 _HOT_KEY = "_hot_key"
@@ -74,6 +78,20 @@ def find_hot_keys(
     return result
 
 
+def row_identity(df: DataFrame) -> DataFrame:
+    """``df`` read from files, with ``ROW_ID``: a hash of each row's file and position in it.
+
+    It depends only on where the row is stored, so it is the same when a task is retried, and it
+    differs between exact copies of a row.
+    """
+    return df.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def keep_row_identity(df: DataFrame, *columns: str) -> list[str]:
+    """``columns`` plus ``ROW_ID`` when ``df`` carries it, for selections before a balanced join."""
+    return [*columns, ROW_ID] if ROW_ID in df.columns else list(columns)
+
+
 def _hot_table(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     schema = T.StructType(
         [T.StructField(_HOT_KEY, df.schema[key].dataType), T.StructField(_BUCKETS, T.IntegerType())]
@@ -94,14 +112,18 @@ def balanced_join(
     """``big`` joined to ``small`` on ``big_key = small_key`` with hot keys of ``big`` salted.
 
     ``how`` is inner, left, left_semi or left_anti; ``big`` is always the preserved side. Each hot
-    key's ``big`` rows get a salt from a hash of the row, in [0, buckets); ``small`` rows of that key
-    are repeated once per salt, so every ``big`` row meets exactly the ``small`` rows it would have
-    met without salting. Key column names must differ between the sides.
+    key's ``big`` rows get a salt in [0, buckets) from a hash of the row (of its ``ROW_ID`` when
+    present); ``small`` rows of that key are repeated once per salt, so every ``big`` row meets
+    exactly the ``small`` rows it would have met without salting. Key column names must differ
+    between the sides.
     """
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
 
-    hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
+    if ROW_ID in big.columns:
+        hashable = [F.col(ROW_ID)]
+    else:
+        hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
     hot_big = _hot_table(big, big_key, hot)
     salted_big = (
         big.join(hot_big, big[big_key] == hot_big[_HOT_KEY], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import family_label, gender_label, ownership_label
-from padron.operators.joins import balanced_join
+from padron.operators.joins import balanced_join, keep_row_identity
 from padron.plans.profile import bridge_hot_keys, matched_pairs
 from padron.sources.register import Register
 
@@ -22,7 +22,7 @@ DISTINCT_OWNERS_RSD = 0.01
 
 def _known_vehicle_rows(pertenencias: DataFrame, vehiculos: DataFrame, hot: dict, columns: tuple[str, ...]) -> DataFrame:
     """Belonging rows (the listed columns) with a person key and an existing vehicle, repeats kept."""
-    rows = pertenencias.select("persona", "vehiculo", *columns).where(
+    rows = pertenencias.select(*keep_row_identity(pertenencias, "persona", "vehiculo", *columns)).where(
         F.col("persona").isNotNull() & F.col("vehiculo").isNotNull()
     )
     return balanced_join(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import fold_text, gender_label, is_numeric, ownership_label
-from padron.operators.joins import balanced_join, find_hot_keys
+from padron.operators.joins import balanced_join, find_hot_keys, keep_row_identity
 from padron.plans.profile import bridge_hot_keys
 from padron.sources.literal import literal_table
 from padron.sources.register import Register
@@ -70,7 +70,7 @@ def electric_vehicle_owners(
     """
     hot = hot or {}
     electric = vehiculos.where(fold_text("combustible") == ELECTRIC_FUEL).select("n_serie", "matricula")
-    bridge = pertenencias.select("persona", "vehiculo")
+    bridge = pertenencias.select(*keep_row_identity(pertenencias, "persona", "vehiculo"))
     joined = balanced_join(bridge, electric, "vehiculo", "n_serie", hot=hot.get("vehiculo"))
     people = personas.select("id_persona", "nombre")
     joined = balanced_join(joined, people, "persona", "id_persona", hot=hot.get("persona"))

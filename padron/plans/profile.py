@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import gender_label, ownership_label
-from padron.operators.joins import balanced_join, find_hot_keys
+from padron.operators.joins import balanced_join, find_hot_keys, keep_row_identity
 from padron.sources.register import Register
 
 BRIDGE_KEYS = ["persona", "vehiculo"]
@@ -34,7 +34,7 @@ def matches(
 ) -> DataFrame:
     """Belongings inner-joined to their person and vehicle, keeping the listed columns of each."""
     hot = hot or {}
-    bridge = pertenencias.select(*belonging_columns)
+    bridge = pertenencias.select(*keep_row_identity(pertenencias, *belonging_columns))
     people = personas.select(*person_columns)
     vehicles = vehiculos.select(*vehicle_columns)
     joined = balanced_join(bridge, people, "persona", "id_persona", hot=hot.get("persona"))
@@ -114,7 +114,7 @@ def ownership_profile_with_address(
         addresses, personas.select("id_persona", "nombre", "genero"), "dom_persona", "id_persona",
         hot=(address_hot or {}).get("persona"),
     ).drop("dom_persona")
-    bridge = pertenencias.select("persona", "vehiculo", "casa", "ordenador")
+    bridge = pertenencias.select(*keep_row_identity(pertenencias, "persona", "vehiculo", "casa", "ordenador"))
     joined = balanced_join(bridge, people, "persona", "id_persona", hot=hot.get("persona"))
     joined = balanced_join(
         joined, vehiculos.select("n_serie", "tipo_vehiculo"), "vehiculo", "n_serie", hot=hot.get("vehiculo")

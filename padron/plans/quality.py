@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import fold_text
-from padron.operators.joins import balanced_join
+from padron.operators.joins import balanced_join, keep_row_identity
 from padron.plans.profile import bridge_hot_keys
 from padron.session import work_path
 from padron.sources.register import Register
@@ -28,7 +28,7 @@ def orphan_reason(pertenencias: DataFrame, personas: DataFrame, vehiculos: DataF
     hot = hot or {}
     people = personas.select(F.col("id_persona").alias("_pk"), F.lit(True).alias("_has_person"))
     vehicles = vehiculos.select(F.col("n_serie").alias("_vk"), F.lit(True).alias("_has_vehicle"))
-    rows = pertenencias.select(*BELONGING_COLUMNS)
+    rows = pertenencias.select(*keep_row_identity(pertenencias, *BELONGING_COLUMNS))
     rows = balanced_join(rows, people, "persona", "_pk", how="left", hot=hot.get("persona"))
     rows = balanced_join(rows, vehicles, "vehiculo", "_vk", how="left", hot=hot.get("vehiculo"))
     no_person = F.col("_has_person").isNull()

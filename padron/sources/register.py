@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from padron.operators.joins import row_identity
 from padron.operators.partitioning import spread
 
 TABLES = ("personas", "vehiculos", "pertenencias", "domicilios", "familias", "lineas_csv")
@@ -47,8 +48,9 @@ class Register:
 
     @property
     def pertenencias(self) -> DataFrame:
-        """The belongings bridge, the large table every match starts from, spread over the cores."""
-        return spread(self.table("pertenencias"))
+        """The belongings bridge, the large table every match starts from, with each row's identity
+        (so copies of a row can be spread by skew-safe joins) and spread over the cores."""
+        return spread(row_identity(self.table("pertenencias")))
 
     @property
     def domicilios(self) -> DataFrame:

@@ -47,3 +47,33 @@ def test_balanced_join_kinds_with_hot_keys(spark):
         assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr), how
     salted = balanced_join(big, small, "k", "key", hot=hot)
     assert salted.where(F.col("k") == 1).count() == 40
+
+
+def test_copies_of_one_row_are_spread(spark, tmp_path):
+    from padron.schemas import PERTENENCIAS, PERSONAS, VEHICULOS
+
+    # Invented register: one belonging delivered 400 times, two other belongings.
+    folder = str(tmp_path)
+    spark.createDataFrame(
+        [(1, 10, 1, 0, None)] * 400 + [(2, 11, 0, 1, None), (3, 12, 1, 1, None)], PERTENENCIAS
+    ).coalesce(1).write.parquet(f"{folder}/pertenencias.parquet")
+    spark.createDataFrame(
+        [(i, f"p{i}", "M", 30, 170, 70, {"primos": 1}) for i in (1, 2, 3)], PERSONAS
+    ).write.parquet(f"{folder}/personas.parquet")
+    spark.createDataFrame([(v, "coche", 4, "0000 BCD", "GLP") for v in (10, 11, 12)], VEHICULOS).write.parquet(
+        f"{folder}/vehiculos.parquet"
+    )
+    reg = Register(spark, folder)
+    hot = find_hot_keys(reg.pertenencias_raw, ["persona", "vehiculo"], rows_per_task=50)
+    assert hot == {"persona": {1: 8}, "vehiculo": {10: 8}}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = profile.matches(reg.personas, reg.pertenencias, reg.vehiculos, hot)
+        per_task = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 402
+    assert max(per_task) <= 200
