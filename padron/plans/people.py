@@ -44,7 +44,9 @@ def person_addresses(personas: DataFrame, domicilios: DataFrame, hot: dict | Non
     ``hot`` holds the address file's hot person keys.
     """
     people = personas.select("id_persona", "nombre")
-    addresses = domicilios.select("persona", "pais", "provincia", "ciudad", "c_postal", "puerta")
+    addresses = domicilios.select(
+        *keep_row_identity(domicilios, "persona", "pais", "provincia", "ciudad", "c_postal", "puerta")
+    )
     joined = balanced_join(addresses, people, "persona", "id_persona", hot=(hot or {}).get("persona"))
     return joined.select(
         "id_persona", "nombre", "pais", "provincia", "ciudad", "c_postal", "puerta"

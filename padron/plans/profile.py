@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import gender_label, ownership_label
-from padron.operators.joins import balanced_join, find_hot_keys, keep_row_identity
+from padron.operators.joins import ROW_ID, balanced_join, find_hot_keys, keep_row_identity
 from padron.sources.register import Register
 
 BRIDGE_KEYS = ["persona", "vehiculo"]
@@ -109,11 +109,13 @@ def ownership_profile_with_address(
     keys and ``address_hot`` the address file's.
     """
     hot = hot or {}
-    addresses = domicilios.select(F.col("persona").alias("dom_persona"), "provincia", "ciudad")
+    addresses = domicilios.select(
+        F.col("persona").alias("dom_persona"), *keep_row_identity(domicilios, "provincia", "ciudad")
+    )
     people = balanced_join(
         addresses, personas.select("id_persona", "nombre", "genero"), "dom_persona", "id_persona",
         hot=(address_hot or {}).get("persona"),
-    ).drop("dom_persona")
+    ).drop("dom_persona", ROW_ID)
     bridge = pertenencias.select(*keep_row_identity(pertenencias, "persona", "vehiculo", "casa", "ordenador"))
     joined = balanced_join(bridge, people, "persona", "id_persona", hot=hot.get("persona"))
     joined = balanced_join(

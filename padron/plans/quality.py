@@ -116,7 +116,8 @@ def address_orphans(domicilios: DataFrame, personas: DataFrame) -> DataFrame:
     """Address rows, repeats kept, whose person is NULL or names nobody: the rows the address join
     drops. The person ids are unique, so an anti join keeps each address row at most once."""
     people = personas.select(F.col("id_persona").alias("_pk"))
-    return domicilios.join(people, domicilios["persona"] == people["_pk"], "left_anti")
+    address_columns = ["persona", "pais", "provincia", "ciudad", "c_postal", "puerta"]
+    return domicilios.join(people, domicilios["persona"] == people["_pk"], "left_anti").select(*address_columns)
 
 
 def plate_key(matricula: Column) -> Column:

@@ -54,7 +54,8 @@ class Register:
 
     @property
     def domicilios(self) -> DataFrame:
-        return self.table("domicilios")
+        """Addresses, with each row's identity so copies of a row can be spread by skew-safe joins."""
+        return row_identity(self.table("domicilios"))
 
     @property
     def familias(self) -> DataFrame:
