@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from padron.operators import catalog
+from padron.operators.joins import row_identity
 from padron.plans.counts import ownership_label_counts_of_profile
 from padron.plans.profile import ownership_profile
 from padron.plans.quality import belongings_orphans
@@ -28,11 +29,12 @@ from padron.sources.lines import malformed_reason, non_empty_lines, parse_fields
 
 
 def belongings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Belonging rows from Parquet files landing under ``path``, with the fixed belongings schema."""
+    """Belonging rows from Parquet files landing under ``path``, with the fixed belongings schema
+    and each row's identity (file and position), which salts copies of a row apart in joins."""
     reader = spark.readStream.schema(PERTENENCIAS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return row_identity(reader.parquet(path))
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
