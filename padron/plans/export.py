@@ -30,7 +30,7 @@ def text_export_roundtrip_from(spark: SparkSession, folder: str) -> DataFrame:
     return export_and_read_back(personas, work_path(spark, "personas-texto"), times=2)
 
 
-# Reference SQL: an exact export reads back as its source.
+# SQL stating the result: an exact export reads back as its source.
 TEXT_EXPORT_ROUNDTRIP_SQL = """
 SELECT id_persona, nombre, genero, edad, altura, peso, familiares FROM personas
 """

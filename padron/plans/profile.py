@@ -128,7 +128,7 @@ def ownership_profile_with_address(
     )
 
 
-# Reference SQL of the profile over the register's tables (DuckDB and Spark SQL alike).
+# SQL stating each profile job's result over the register's tables (DuckDB and Spark SQL alike).
 OWNERSHIP_PROFILE_SQL = """
 SELECT p.nombre, p.familiares, v.tipo_vehiculo, b.casa,
        CASE WHEN p.genero = 'M' THEN 'Hombre' WHEN p.genero = 'F' THEN 'Mujer'

@@ -198,7 +198,7 @@ _FAMILY_SQL = (
     " + CAST(familiares['sobrinos'] AS BIGINT) > 7 THEN 'Numerosa' ELSE 'No Numerosa' END"
 )
 
-# Reference SQL of the stored-table jobs over the register's tables.
+# SQL stating the stored-table jobs' results over the register's tables.
 PERSONAS_TABLE_LOAD_SQL = _STORED_SELECT
 
 REFRESH_GATE_SQL = f"""
