@@ -2,9 +2,8 @@
 
 A shuffled join sends every row of one key to one task, so a key holding a third of a large table
 makes one task do a third of the work. ``find_hot_keys`` finds such keys with one counting
-aggregation over the key columns; ``balanced_join`` then spreads
-each hot key's rows over several salt buckets and replicates the other side's rows of that key once
-per bucket. All other keys join as usual, and Spark still picks the physical strategy (broadcast
+aggregation over the key columns; ``balanced_join`` then spreads each hot key's rows over several
+salt buckets and replicates the other side's rows of that key once per bucket. All other keys join as usual, and Spark still picks the physical strategy (broadcast
 when a side's size estimate is small, sort-merge otherwise; adaptive execution re-checks at run
 time). The join result is the same as a plain join: every row is kept, none is sampled or capped.
 """
@@ -41,40 +40,35 @@ def find_hot_keys(
     """For each column, the keys with more than ``rows_per_task`` rows and how many buckets each needs.
 
     A table with no more rows than the threshold has no hot key (``total_rows``, when the caller
-    knows it, saves counting). Otherwise one aggregation counts
-    every key of every listed column (partial counts are combined in each
-    task before the shuffle, so only key counts move). At most rows/rows_per_task keys can pass the
-    threshold, which bounds what is brought to the driver. NULL keys are left out: they never
-    match an equi-join.
+    knows it, saves counting). Otherwise one aggregation counts every key of the listed columns
+    (partial counts are combined in each task before the shuffle, so only key counts move). At
+    most rows/rows_per_task keys can pass the threshold, which bounds what reaches the driver.
+    NULL keys are left out: they never match an equi-join.
     """
     spark = df.sparkSession
     rows_per_task = int(rows_per_task or spark.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    result: dict[str, HotKeys] = {c: {} for c in columns}
     if (df.count() if total_rows is None else total_rows) <= rows_per_task:
-        return {c: {} for c in columns}
-    key_type = {df.schema[c].dataType for c in columns}
-    if len(key_type) == 1:
+        return result
+    # Columns of one type are counted together: each row gives one (column, key) pair per column.
+    by_type: dict[str, list[str]] = {}
+    for c in columns:
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    for group in by_type.values():
         tagged = df.select(
             F.explode(
-                F.array(*[F.struct(F.lit(i).alias("col"), F.col(c).alias("key")) for i, c in enumerate(columns)])
+                F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("key")) for c in group])
             ).alias("t")
         ).select("t.col", "t.key")
-    else:
-        tagged = None
-        for i, c in enumerate(columns):
-            part = df.select(F.lit(i).alias("col"), F.col(c).cast("string").alias("key"))
-            tagged = part if tagged is None else tagged.unionByName(part)
-    counts = (
-        tagged.where(F.col("key").isNotNull())
-        .groupBy("col", "key")
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .collect()
-    )
-    result: dict[str, HotKeys] = {c: {} for c in columns}
-    for r in counts:
-        column = columns[r["col"]]
-        key = r["key"] if len(key_type) == 1 else df.select(F.lit(r["key"]).cast(df.schema[column].dataType)).first()[0]
-        result[column][key] = -(-r["count"] // rows_per_task)
+        counts = (
+            tagged.where(F.col("key").isNotNull())
+            .groupBy("col", "key")
+            .count()
+            .where(F.col("count") > rows_per_task)
+            .collect()
+        )
+        for r in counts:
+            result[r["col"]][r["key"]] = -(-r["count"] // rows_per_task)
     return result
 
 
