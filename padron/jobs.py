@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import counts, export, family, groups, ingest, people, profile, quality, stored
+from padron.plans import addresses, counts, export, family, groups, ingest, people, profile, quality, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "conflicting_belongings": quality.conflicting_belongings_from,
     "current_belongings": quality.current_belongings_from,
     "address_orphans": quality.address_orphans_from,
+    "normalized_addresses": addresses.normalized_addresses_from,
     "shared_plates": quality.shared_plates_from,
     "vehicle_kind_fuel_counts": quality.vehicle_kind_fuel_counts_from,
     "latin1_line_decode": ingest.latin1_line_decode_from,

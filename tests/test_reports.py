@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from padron.plans import counts, family, people, profile, quality
+from padron.plans import addresses, counts, family, people, profile, quality
 from tests.compare import assert_same_bag, duck_rows
 
 CASES = {
@@ -33,6 +33,8 @@ CASES = {
                              "persona bigint, vehiculo bigint, casa tinyint, ordenador tinyint, registrado timestamp, veces bigint"),
     "current_belongings": (quality.current_belongings_from, quality.CURRENT_BELONGINGS_SQL,
                            "persona bigint, vehiculo bigint, registrado timestamp, casa tinyint, ordenador tinyint, registros bigint"),
+    "normalized_addresses": (addresses.normalized_addresses_from, addresses.NORMALIZED_ADDRESSES_SQL,
+                             "persona bigint, pais string, provincia string, ciudad string, c_postal string, puerta string"),
     "address_orphans": (quality.address_orphans_from, quality.ADDRESS_ORPHANS_SQL,
                         "persona bigint, pais string, provincia string, ciudad string, c_postal string, puerta string"),
     "shared_plates": (quality.shared_plates_from, quality.SHARED_PLATES_SQL, "placa string, vehiculos bigint"),
