@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.operators.joins import CONF_ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK, balanced_join, keep_row_identity
+from padron.operators.joins import (
+    CONF_ROWS_PER_TASK,
+    DEFAULT_ROWS_PER_TASK,
+    balanced_join,
+    keep_row_identity,
+)
 from padron.sources.register import Register
 
 # Accented lower-case letters and the plain letters they are keyed under, position by position.
