@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm import words as W
-from padron.session import checkpoint_root
 
 WINDOW = 13
 # Text whose window hashes meet in one task: about 1.2 million windows.
@@ -92,68 +91,55 @@ def _sender(parts: int, window: int):
 SENT = pa.schema([("part", pa.int32()), ("later", pa.bool_()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
 
 
-def _by_document(ids: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with all its hashes."""
-    order = np.argsort(ids, kind="stable")
-    ids, data = ids[order], hashes[order].view(np.uint8)
-    heads = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else ids
-    for a in range(0, len(heads), 50_000):
-        own, end = heads[a : a + 50_000], [*heads[a : a + 50_001], len(ids)][min(50_000, len(heads) - a)]
-        offsets = ((np.append(own, end) - own[0]) * 8).astype(np.int32)
-        values = pa.py_buffer(data[own[0] * 8 : end * 8].tobytes())
-        marks = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(offsets), values])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[own]), marks], names=["id", "hashes"])
-
-
-def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the windows dealt to this task that an earlier document has."""
-    met = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["later"]:
-                yield from _by_document(*_unpacked(row))
-            else:
-                met.append(_unpacked(row))
-    if met:
-        ids, hashes = (np.concatenate(x) for x in zip(*met, strict=True))
-        later = _later_copies(ids, hashes)
-        yield from _by_document(ids[later], hashes[later])
-
-
-def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int = WINDOW) -> DataFrame:
-    """(id, hashes): windows of each document that a document with a smaller id has too."""
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = int(size // TEXT_BYTES_PER_TASK + 1)
+def _home(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The group in which a document meets its repeated windows."""
+    return ((W.mix(ids.astype(np.uint64)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _to_documents(ids: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Repeated windows on their way to their documents, packed by group."""
+    if len(ids):
+        home = _home(ids, parts)
+        order = np.lexsort((ids, home))
+        cuts = np.flatnonzero(np.diff(home[order], prepend=-1))
+        rows = [_packed(int(home[order[a]]), True, ids[order[a:b]], hashes[order[a:b]]) for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
+        yield pa.RecordBatch.from_pylist(rows, schema=SENT)
+
+
+def _receiver(parts: int):
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of the windows dealt to this task, those that a document with a smaller id has too."""
+        met, later = [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                (later if row["later"] else met).append(_unpacked(row))
+        ids, hashes = (np.concatenate(x) for x in zip(*met, strict=True)) if met else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        again = _later_copies(ids, hashes)
+        later.append((ids[again], hashes[again]))
+        yield from _to_documents(*(np.concatenate(x) for x in zip(*later, strict=True)), parts)
+
+    return receive
+
+
+def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int, parts: int) -> DataFrame:
+    """Windows of each document that a document with a smaller id has too, packed by the documents'
+    groups (``part``)."""
     known = docs.select(F.col(doc_id).cast("bigint"), F.col(text)).dropna()
     sent = known.mapInArrow(_sender(parts, window), PACKED)
-    return sent.repartitionById(parts, F.col("part")).mapInArrow(_receive, "id bigint, hashes binary")
-
-
-def _cleaned(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
-    kept, n_words, removed = [], [], []
-    for text, hashes in zip(texts.to_pylist(), marks.to_pylist(), strict=True):
-        if not hashes:
-            kept_words = []
-            for block in W.word_blocks(text or b""):
-                kept_words.append((len(block), b" ".join(block)))
-            n_words.append(sum(n for n, _ in kept_words))
-            kept.append(b" ".join(x for n, x in kept_words if n))
-            removed.append([])
-            continue
-        group = next(W.text_groups(pa.array([text], pa.large_binary())))
-        w, starts, _, own = window_hashes(group, window)
-        found = np.isin(own, np.frombuffer(b"".join(hashes), dtype=np.uint64))
-        gone = W.covered(len(w.starts), starts[found], window)
-        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
-        stay = np.flatnonzero(~gone)
-        kept.append(b" ".join(text[a:b] for a, b in zip(w.starts[stay].tolist(), w.ends[stay].tolist(), strict=True)))
-        n_words.append(len(w.starts))
-        removed.append([{"first": a, "last": b} for a, b in edges])
-    spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-    return pa.StructArray.from_arrays(
-        [pa.array(n_words, pa.int64()), pa.array(removed, spans), pa.array(kept, pa.binary()).cast(pa.string())],
-        names=["n_words", "removed", "kept"],
-    )
+    return sent.repartitionById(parts, F.col("part")).mapInArrow(_receiver(parts), PACKED)
+
+
+def _without(text: bytes, hashes: np.ndarray, window: int) -> tuple[int, list[dict], bytes]:
+    """A text's number of words, the intervals that the windows in ``hashes`` cover, and the rest."""
+    if not len(hashes):
+        blocks = list(W.word_blocks(text))
+        return sum(map(len, blocks)), [], b" ".join(b" ".join(block) for block in blocks if block)
+    w, starts, _, own = window_hashes(next(W.text_groups(pa.array([text], pa.large_binary()))), window)
+    gone = W.covered(len(w.starts), starts[np.isin(own, hashes)], window)
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
+    stay = np.flatnonzero(~gone)
+    kept = b" ".join(text[a:b] for a, b in zip(w.starts[stay].tolist(), w.ends[stay].tolist(), strict=True))
+    return len(w.starts), [{"first": a, "last": b} for a, b in edges], kept
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -164,13 +150,34 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     judged on the input, not on what is left. A null or empty text has no words. Rows with one id
     count as one document, and keep what only they repeat; a row without an id keeps all its words.
     """
-    checkpoint_root(docs.sparkSession)
-
-    @F.arrow_udf("struct<n_words: bigint, removed: array<struct<first: int, last: int>>, kept: string>")
-    def cleaned(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        return _cleaned(texts, marks, window)
-
-    marks = repeated_windows(docs, doc_id, text, window).groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
-    texts = docs.select(F.col(doc_id).alias("own_id"), F.col(text).cast("binary").alias("own_text"))
-    joined = texts.join(marks, F.col("own_id") == F.col("id"), "left")
-    return joined.select("own_id", cleaned("own_text", "hashes").alias("x")).select(F.col("own_id").alias("id"), "x.*")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = int(size // TEXT_BYTES_PER_TASK + 1)
+    span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
+    schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.string())])
+
+    @F.arrow_udf("int")
+    def home(ids: pa.Array) -> pa.Array:
+        return pa.array(_home(ids.to_numpy(zero_copy_only=False), parts), pa.int32())
+
+    def cleaned(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        ids, hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        if len(marks):
+            ids, hashes = (np.concatenate(x) for x in zip(*map(_unpacked, marks.to_pylist()), strict=True))
+            order = np.argsort(ids, kind="stable")
+            ids, hashes = ids[order], hashes[order]
+        rows = []
+        for own, content in zip(texts["own_id"], texts["own_text"], strict=True):
+            own = own.as_py()
+            found = hashes[:0] if own is None else hashes[np.searchsorted(ids, own) : np.searchsorted(ids, own, side="right")]
+            rows.append((own, *_without(content.as_py() or b"", found, window)))
+        columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+        arrays = [pa.array(c, pa.binary()).cast(pa.string()) if f.name == "kept" else pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)]
+        return pa.Table.from_arrays(arrays, schema=schema)
+
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("own_id"), F.col(text).cast("binary").alias("own_text"))
+    # Rows without an id are spread by their text.
+    texts = texts.withColumn("part", home(F.coalesce("own_id", F.xxhash64("own_text"))))
+    marks = repeated_windows(docs, doc_id, text, window, parts)
+    return texts.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
+        cleaned, "id bigint, n_words bigint, removed array<struct<first: int, last: int>>, kept string"
+    )
