@@ -22,6 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, and documents without an id."""
+    jobs.bound_batches(spark)
     found = simhash.near_duplicate_groups(docs)
     path = work_path(spark, "duplicates")
     # Written, so that Spark knows the size of the list and need not move the texts if it is small.
@@ -38,6 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
+    jobs.bound_batches(spark)
     changed = surrogates.with_surrogates(docs, jobs.SURROGATE_KEY, count="_replaced")
     length = F.when(F.col("_replaced") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return changed.withColumn("n_chars", length).select(*docs.columns)
@@ -45,6 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, lang, source, n_tokens`` and ``token_ids``, packed as unsigned 32-bit integers."""
+    jobs.bound_batches(spark)
     ids = docs.select("doc_id", "lang", "source", pair_bpe.encode(F.col("text"), jobs.vocabulary("word_bpe_49k.json")).alias("token_ids"))
     return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
 

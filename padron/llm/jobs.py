@@ -19,8 +19,20 @@ from padron.session import checkpoint_root, work_path
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
 ORDER_KEY = "epoch-1"
 
+# Rows go to Python workers in batches of at most so many bytes, however long their texts are.
+BATCH_BYTES = "4m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bounds the memory that Python workers need for a batch, unless the cluster sets a bound."""
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is set to read it in bounded batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

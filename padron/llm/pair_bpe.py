@@ -6,8 +6,8 @@ carries an end mark. The vocabulary is given; nothing is trained.
 
 All new words of a batch are encoded together. An index maps every mergeable pair to the positions
 where it occurs in any of them; merges are applied in ascending rank, each at all its positions, and
-only the lists of pairs next to a merge change. A worker remembers the words that it has encoded, up
-to a fixed number, so a frequent word costs one lookup.
+only the lists of pairs next to a merge change. A task remembers the words that it has encoded, up to
+a fixed number, so a frequent word costs one lookup.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from padron.llm import words as W
 
-# Words that a worker remembers; it forgets all when there are more.
+# Words that a task remembers; it forgets all when there are more.
 REMEMBERED_WORDS = 400_000
 # Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 20
@@ -137,15 +136,9 @@ class PairEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def encoder(specification: str) -> PairEncoder:
-    """The worker's encoder for a tokenizer file's content, kept with the words that it remembers."""
-    return PairEncoder(specification)
-
-
 def _small_groups(texts: pa.Array) -> Iterator[list[str | None]]:
     """The texts in order, as lists of bounded size."""
-    for group in W.text_groups(texts, W.GROUP_BYTES // 4):
+    for group in W.text_groups(texts):
         yield texts.slice(group.first, len(group.starts)).to_pylist()
 
 
@@ -158,8 +151,9 @@ def encode(text: Column, specification: str) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = PairEncoder(specification)
         for texts in batches:
-            yield pa.array([ids for some in _small_groups(texts) for ids in encoder(specification).encode(some)], pa.binary())
+            yield pa.array([ids for some in _small_groups(texts) for ids in own.encode(some)], pa.binary())
 
     return encoded(text)
 
@@ -169,8 +163,9 @@ def decode(ids: Column, specification: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = PairEncoder(specification)
         for packed in batches:
-            yield pa.array([None if x is None else encoder(specification).decode(x) for x in packed.to_pylist()], pa.string())
+            yield pa.array([None if x is None else own.decode(x) for x in packed.to_pylist()], pa.string())
 
     return decoded(ids)
 
@@ -181,7 +176,7 @@ def round_trip(text: Column, specification: str) -> Column:
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(specification)
+        own = PairEncoder(specification)
         for texts in batches:
             rows = [
                 (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest())

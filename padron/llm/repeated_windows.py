@@ -26,6 +26,9 @@ WINDOW = 13
 # Text whose window hashes meet in one task: about 1.2 million windows.
 TEXT_BYTES_PER_TASK = 8_000_000
 
+# Text whose windows a task packs together; the more, the fewer rows.
+TEXT_BYTES_PACKED = 8_000_000
+
 IS_WORD = W.byte_class(W.WHITE_SPACE, inverse=True)
 CODES = W.byte_codes()
 
@@ -67,7 +70,7 @@ def _sender(parts: int, window: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for group in W.text_groups(batch.column(1)):
+            for group in W.text_groups(batch.column(1), TEXT_BYTES_PACKED):
                 _, _, text, hashes = window_hashes(group, window)
                 if not len(hashes):
                     continue

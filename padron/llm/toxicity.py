@@ -26,11 +26,11 @@ from padron.llm import words as W
 
 WINDOW, STRIDE = 24, 12
 WORD_SIZE, TRIGRAM_SIZE, HIDDEN = 8, 12, 8
-TRIGRAM_ROWS = 8_192
+TRIGRAM_BITS = 13
 # A word has a vector of its own if this many training texts have it.
 MIN_TEXTS = 12
 # Labelled texts to train on, about; chosen by a hash of the text.
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 3_000
 EPOCHS, BATCH, LEARNING_RATE = 10, 256, 0.015
 # A small sample is gone through more often, for about this many training steps.
 MIN_STEPS = 500
@@ -69,21 +69,20 @@ def windows_of(group: W.TextGroup) -> Windows:
     heads[numbers[::-1]] = np.arange(len(numbers))[::-1]
     sizes = w.ends[heads] - w.starts[heads]
     # Each word's bytes between two marks give one trigram per byte.
-    word = np.repeat(np.arange(len(heads)), sizes)
-    at = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    place = w.starts[heads][word] + at
-    data = LOWER[group.data].astype(np.int64)
-    before = np.where(at > 0, data[place - 1], 1)
-    after = np.where(at < sizes[word] - 1, data[np.minimum(place + 1, len(data) - 1)], 2)
-    trigrams = (before << 16 | data[place] << 8 | after) * 2_654_435_761 % 2**32 * TRIGRAM_ROWS >> 32
+    word = np.repeat(np.arange(len(heads), dtype=np.int32), sizes)
+    place = np.arange(len(word), dtype=np.int32) + np.repeat((w.starts[heads] - np.cumsum(sizes) + sizes).astype(np.int32), sizes)
+    data = np.append(LOWER[group.data], 0).astype(np.uint32)
+    opens, closes = np.append(True, word[1:] != word[:-1])[: len(word)], np.append(word[1:] != word[:-1], True)[: len(word)]
+    trigrams = np.where(opens, 1, data[place - 1]) << 16 | data[place] << 8 | np.where(closes, 2, data[place + 1])
+    trigrams = (trigrams.astype(np.uint32) * np.uint32(2_654_435_761) >> np.uint32(32 - TRIGRAM_BITS)).astype(np.int32)
     counts = w.last - w.first
     n = np.maximum(-(-(counts - WINDOW) // STRIDE), 0) + 1
     text = np.repeat(np.arange(len(n)), n)
     first = np.cumsum(n) - n
     starts = w.first[text] + (np.arange(len(text)) - first[text]) * STRIDE
-    places = starts[:, None] + np.arange(WINDOW)
+    places = starts.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
     inside = places < w.last[text][:, None]
-    padded = np.append(numbers, len(hashes))
+    padded = np.append(numbers, len(hashes)).astype(np.int32)
     return Windows(hashes, trigrams, word, padded[np.where(inside, places, len(numbers))], first)
 
 
@@ -101,7 +100,7 @@ class ToxicityModel:
         normal = lambda scale, *shape: (draw.normal(size=shape) * scale).astype(np.float32)
         self.p = {
             "word": normal(0.1, len(vocabulary) + 1, WORD_SIZE),
-            "trigram": normal(0.3, TRIGRAM_ROWS, TRIGRAM_SIZE),
+            "trigram": normal(0.3, 2**TRIGRAM_BITS, TRIGRAM_SIZE),
             "attention": normal(0.1, 2 * HIDDEN),
             "out": normal(0.3, 2 * HIDDEN),
             "bias": np.zeros(1, np.float32),
@@ -205,7 +204,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text to be toxic."""
-        groups = (windows_of(group) for group in W.text_groups(texts, W.GROUP_BYTES // 4))
+        groups = (windows_of(group) for group in W.text_groups(texts))
         return np.concatenate([np.zeros(0), *(_gate(self.text_features(some) @ self.calibration) for some in groups)])
 
 

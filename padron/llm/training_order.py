@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,7 @@ from padron.session import work_path
 SEQUENCE_TOKENS = 1_024
 SEQUENCES_PER_SHARD = 16_384
 ROUNDS = 6
-# Stretches of text that a worker remembers with their ids; it forgets all when there are more.
+# Stretches of text that a task remembers with their ids; it forgets all when there are more.
 REMEMBERED = 1_000_000
 
 # How the byte-level vocabularies split a text before merging bytes.
@@ -86,11 +85,6 @@ class StretchTokenizer:
         return np.frombuffer(b"".join(out), dtype=self.kind), np.cumsum(sizes)
 
 
-@lru_cache(maxsize=2)
-def tokenizer(ranks: str) -> StretchTokenizer:
-    return StretchTokenizer(ranks)
-
-
 def token_sequences(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Sequences of ``length`` ids: ``tokens`` (packed) and ``docs``, the ids of the texts in it.
 
@@ -100,7 +94,7 @@ def token_sequences(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: s
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizer(ranks)
+        own = StretchTokenizer(ranks)
         rest, rest_ends, rest_docs = np.zeros(0, own.kind), np.zeros(0, np.int64), pa.array([], pa.int64())
 
         def rows(tokens: np.ndarray, ends: np.ndarray, docs: pa.Array) -> pa.RecordBatch:

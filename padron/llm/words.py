@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken together up to this many bytes; a longer text is taken alone.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 1_000_000
 # Positions hashed at once; it only bounds temporary arrays.
 BLOCK = 1 << 18
 
