@@ -104,7 +104,7 @@ class LanguageModel:
     def _steps(self, contexts: list[np.ndarray], first: np.ndarray, symbols: np.ndarray, k: int) -> np.ndarray:
         """The context after each context of length ``k`` and each next byte; unknown bytes end it."""
         after = (contexts[k][:, None] << 8 | symbols).ravel()
-        known = self._find(contexts, first, after, min(k + 1, DEPTH)).reshape(len(contexts[k]), -1)
+        known = self._find(contexts, first, after, min(k + 1, DEPTH)).reshape(-1, len(symbols))
         return np.concatenate([np.zeros((len(known), 1), dtype=np.int64), known], axis=1)
 
     @staticmethod

@@ -50,6 +50,8 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def _later_copies(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which windows also occur under a smaller id."""
+    if not len(ids):
+        return np.zeros(0, dtype=bool)
     order = np.argsort(hashes)
     ordered = hashes[order]
     heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
