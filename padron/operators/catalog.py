@@ -62,8 +62,12 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table if present."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    """Drop a table if present, with what stopped swaps have left of it, so that it stays dropped."""
+    database = _split(table)[0]
+    if database and not spark.catalog.databaseExists(database):
+        return
+    for name in (table, *_backups(spark, table)):
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

@@ -111,21 +111,28 @@ def balanced_join(
     exactly the ``small`` rows it would have met without salting. Key column names must differ
     between the sides.
     """
-    if not hot:
-        return big.join(small, big[big_key] == small[small_key], how)
-
     if ROW_ID in big.columns:
         hashable = [F.col(ROW_ID)]
     else:
         hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
+    if not hot:
+        if how == "inner" or how.endswith("semi"):
+            return big.join(small, big[big_key] == small[small_key], how)
+        # Rows with a NULL key match nothing but stay, so each gets a salt of its own. The other
+        # side's zero is computed from its key, or Spark would take it out of the join's keys.
+        apart = big.withColumn(_SALT_LEFT, F.when(F.col(f"`{big_key}`").isNull(), F.xxhash64(*hashable)).otherwise(0))
+        zero = small.withColumn(_SALT_RIGHT, F.xxhash64(F.col(f"`{small_key}`")).bitwiseAND(0))
+        condition = (apart[big_key] == zero[small_key]) & (apart[_SALT_LEFT] == zero[_SALT_RIGHT])
+        return apart.join(zero, condition, how).drop(_SALT_LEFT, _SALT_RIGHT)
+
     hot_big = _hot_table(big, big_key, hot)
     salted_big = (
         big.join(hot_big, big[big_key] == hot_big[_HOT_KEY], "left")
         .withColumn(
             _SALT_LEFT,
-            F.when(F.col(_BUCKETS).isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*hashable), F.col(_BUCKETS)).cast("int")
-            ),
+            F.when(F.col(f"`{big_key}`").isNull(), F.hash(*hashable))
+            .when(F.col(_BUCKETS).isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*hashable), F.col(_BUCKETS)).cast("int")),
         )
         .drop(_HOT_KEY, _BUCKETS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import fold_text
-from padron.operators.joins import balanced_join, keep_row_identity
+from padron.operators.joins import balanced_join, find_hot_keys, keep_row_identity
 from padron.plans.profile import bridge_hot_keys
 from padron.session import work_path
 from padron.sources.register import Register
@@ -112,12 +112,13 @@ def current_belongings(pertenencias: DataFrame) -> DataFrame:
     )
 
 
-def address_orphans(domicilios: DataFrame, personas: DataFrame) -> DataFrame:
+def address_orphans(domicilios: DataFrame, personas: DataFrame, hot: dict | None = None) -> DataFrame:
     """Address rows, repeats kept, whose person is NULL or names nobody: the rows the address join
     drops. The person ids are unique, so an anti join keeps each address row at most once."""
     people = personas.select(F.col("id_persona").alias("_pk"))
     address_columns = ["persona", "pais", "provincia", "ciudad", "c_postal", "puerta"]
-    return domicilios.join(people, domicilios["persona"] == people["_pk"], "left_anti").select(*address_columns)
+    rows = domicilios.select(*keep_row_identity(domicilios, *address_columns))
+    return balanced_join(rows, people, "persona", "_pk", how="left_anti", hot=(hot or {}).get("persona")).select(*address_columns)
 
 
 def plate_key(matricula: Column) -> Column:
@@ -213,7 +214,7 @@ def current_belongings_from(spark: SparkSession, folder: str) -> DataFrame:
 def address_orphans_from(spark: SparkSession, folder: str) -> DataFrame:
     """Address rows of the register in ``folder`` that belong to no known person."""
     reg = Register(spark, folder)
-    return address_orphans(reg.domicilios, reg.personas)
+    return address_orphans(reg.domicilios, reg.personas, find_hot_keys(reg.domicilios, ["persona"]))
 
 
 def shared_plates_from(spark: SparkSession, folder: str) -> DataFrame:

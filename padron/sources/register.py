@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.operators.joins import row_identity
-from padron.operators.partitioning import spread
 
 TABLES = ("personas", "vehiculos", "pertenencias", "domicilios", "familias", "lineas_csv")
 
@@ -49,8 +48,8 @@ class Register:
     @property
     def pertenencias(self) -> DataFrame:
         """The belongings bridge, the large table every match starts from, with each row's identity
-        (so copies of a row can be spread by skew-safe joins) and spread over the cores."""
-        return spread(row_identity(self.table("pertenencias")))
+        (so copies of a row can be spread by skew-safe joins)."""
+        return row_identity(self.table("pertenencias"))
 
     @property
     def domicilios(self) -> DataFrame:
@@ -63,5 +62,5 @@ class Register:
 
     @property
     def lineas_csv(self) -> DataFrame:
-        """Raw source lines, spread over the cores for parsing."""
-        return spread(self.table("lineas_csv"))
+        """Raw source lines."""
+        return self.table("lineas_csv")

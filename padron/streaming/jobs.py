@@ -1,9 +1,9 @@
 """Register jobs kept current while belongings, or raw source files, arrive as a stream.
 
 People and vehicles are static tables joined to each micro-batch (stream-static joins keep no
-state). Outputs go through Spark's file sink, whose commit log in the output folder makes every
+state). Outputs in folders go through Spark's file sink, whose commit log in the output folder makes every
 micro-batch land exactly once: a restarted query resumes from its checkpoint, and readers of the
-folder or table see only committed files. Running totals keep their state in the checkpoint and are
+folder see only committed files. Running totals keep their state in the checkpoint and are
 republished whole after each micro-batch, which is idempotent if a batch is replayed.
 
 Every ``start_*`` function returns the running ``StreamingQuery``; with ``available_now`` it
@@ -14,6 +14,8 @@ salted against the static tables exactly as in the batch jobs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from padron.operators import catalog
 from padron.operators.joins import row_identity
 from padron.plans.counts import ownership_label_counts_of_profile
+from padron.plans.ingest import source_scan
 from padron.plans.profile import ownership_profile
 from padron.plans.quality import belongings_orphans
 from padron.plans.stored import PEOPLE_TABLE, stored_rows
 from padron.schemas import PERTENENCIAS, PERTENENCIAS_FILE, STORED_PERSONAS
-from padron.sources.lines import malformed_reason, non_empty_lines, parse_fields, read_latin1_lines
+from padron.sources.lines import malformed_lines
+
+RAW_LINES = "id_linea BIGINT, origen STRING, fichero STRING, n_linea BIGINT, linea BINARY"
 
 
 def belongings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,16 +78,32 @@ def start_people_table(
 ) -> StreamingQuery:
     """Append the stored twelve-column rows of arriving belongings to ``database.table``.
 
-    The namespace and table are created if absent; the table's files are written by the file sink,
-    so catalog reads of the table see each micro-batch exactly once.
+    The namespace and table are created if absent, and rows already in the table stay. Before a
+    micro-batch is written, the table notes its number and the rows that the table had. If a stopped
+    query repeats the batch, that tells whether its rows arrived, so they are there once. No one else
+    may write to the table between the stop and the restart.
     """
     spark = belongings.sparkSession
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
     catalog.create_table(spark, name, STORED_PERSONAS)
     rows = stored_rows(personas, belongings, vehiculos, hot)
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).toTable(name)
+    note = f"padron.stream.{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}"
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        session.catalog.refreshTable(name)
+        noted = {r["key"]: r["value"] for r in session.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(note, "")
+        n_rows = session.table(name).count()
+        if noted.startswith(f"{epoch}:") and (arrived := n_rows - int(noted.partition(":")[2])):
+            if arrived != batch.count():
+                raise RuntimeError(f"{arrived} rows came into {name} while batch {epoch} was being written")
+            return
+        session.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{note}' = '{epoch}:{n_rows}')")
+        batch.write.insertInto(name)
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_label_counts(
@@ -95,27 +116,28 @@ def start_label_counts(
     counts = ownership_label_counts_of_profile(ownership_profile(personas, belongings, vehiculos, hot))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        catalog.replace_content(batch.sparkSession, table, batch)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
 def source_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Non-empty raw lines (fichero, texto) of Latin-1 source files landing under ``path``."""
-    lines = read_latin1_lines(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    return non_empty_lines(lines)
+    """Raw source lines, each with its source, file and number, from Parquet files landing under ``path``."""
+    reader = spark.readStream.schema(RAW_LINES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
 
 
 def start_belonging_files(
     lines: DataFrame, output: str, quarantine: str, checkpoint: str, **trigger
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse each arriving belongings line by the fixed schema into ``output`` (malformed lines
-    included, with their permissive values) and append malformed lines, with the reason, to
-    ``quarantine``. Two queries, each with its own checkpoint under ``checkpoint``."""
-    parsed = lines.select(*parse_fields(F.col("texto"), PERTENENCIAS_FILE))
-    judged = lines.select("fichero", "texto", malformed_reason(F.col("texto"), PERTENENCIAS_FILE).alias("motivo"))
-    bad = judged.where(F.col("motivo").isNotNull())
-    rows_query = append_to_folder(parsed, output, f"{checkpoint}/filas", **trigger)
+    included, with their permissive values) and append malformed lines, with the reason and their
+    place in the source file, to ``quarantine``. Two queries, each with its own checkpoint under
+    ``checkpoint``."""
+    bad = malformed_lines(lines, {"pertenencias": PERTENENCIAS_FILE})
+    rows_query = append_to_folder(source_scan(lines, "pertenencias"), output, f"{checkpoint}/filas", **trigger)
     bad_query = append_to_folder(bad, quarantine, f"{checkpoint}/cuarentena", **trigger)
     return rows_query, bad_query

@@ -1,4 +1,4 @@
-"""Labels of a small hand-checked sample: 15 people, each owning one vehicle.
+"""Labels of a small hand-checked sample: five people, each owning one vehicle.
 
 Each row is (id, gender code, house flag, computer flag, cousins, siblings, nephews) with the
 expected gender label, ownership label and family class worked out by hand from the rules.
@@ -8,21 +8,12 @@ from padron.functions.labels import family_label, gender_label, ownership_label,
 from padron.plans import profile, stored
 
 SAMPLE = [
-    (1, "M", 1, 0, 0, 0, 0, "Hombre", "Con casa y Sin Ordenador", "No Numerosa"),
-    (2, "M", 0, 0, 8, 3, 3, "Hombre", "Sin Casa Ni Ordenador", "Numerosa"),
-    (3, "M", 1, 0, 8, 0, 0, "Hombre", "Con casa y Sin Ordenador", "Numerosa"),
-    (4, "M", 1, 0, 2, 4, 0, "Hombre", "Con casa y Sin Ordenador", "No Numerosa"),
-    (5, "M", 1, 0, 1, 8, 5, "Hombre", "Con casa y Sin Ordenador", "Numerosa"),
-    (6, "M", 1, 0, 0, 5, 0, "Hombre", "Con casa y Sin Ordenador", "No Numerosa"),
-    (7, "F", 0, 0, 5, 8, 7, "Mujer", "Sin Casa Ni Ordenador", "Numerosa"),
-    (8, "F", 0, 1, 4, 6, 5, "Mujer", "Sin Casa Pero Con Ordenador", "Numerosa"),
-    (9, "F", 0, 1, 1, 3, 3, "Mujer", "Sin Casa Pero Con Ordenador", "No Numerosa"),
-    (10, "F", 0, 1, 6, 9, 3, "Mujer", "Sin Casa Pero Con Ordenador", "Numerosa"),
-    (11, "M", 0, 1, 3, 2, 4, "Hombre", "Sin Casa Pero Con Ordenador", "Numerosa"),
-    (12, "M", 0, 1, 7, 2, 4, "Hombre", "Sin Casa Pero Con Ordenador", "Numerosa"),
-    (13, "F", 1, 1, 0, 8, 3, "Mujer", "Con Casa y Ordenador", "Numerosa"),
-    (14, "F", 1, 1, 0, 2, 0, "Mujer", "Con Casa y Ordenador", "No Numerosa"),
-    (15, "M", 1, 0, 8, 2, 1, "Hombre", "Con casa y Sin Ordenador", "Numerosa"),
+    # Made-up people: totals just below, at and above the limit, all flag pairs, an unknown gender.
+    (1, "F", 1, 1, 3, 2, 2, "Mujer", "Con Casa y Ordenador", "No Numerosa"),
+    (2, "M", 1, 0, 4, 2, 2, "Hombre", "Con casa y Sin Ordenador", "Numerosa"),
+    (3, "X", 0, 1, 0, 0, 0, "Otro Genero", "Sin Casa Pero Con Ordenador", "No Numerosa"),
+    (4, "F", 0, 0, 1, 1, 4, "Mujer", "Sin Casa Ni Ordenador", "No Numerosa"),
+    (5, "M", 0, 0, 12, 0, 1, "Hombre", "Sin Casa Ni Ordenador", "Numerosa"),
 ]
 
 

@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from padron.operators.inspect import cached, preview
-from padron.operators.partitioning import spread
 from padron.sources.jdbc import quote_identifier, select_sql
 from padron.sources.register import Register
 
@@ -29,13 +28,6 @@ def test_cached_releases_storage(spark, sf001):
     assert not people.is_cached
 
 
-def test_spread_only_widens_narrow_plans(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4) is wide
-    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))
-
 
 def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     from padron.__main__ import main
