@@ -11,6 +11,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -215,7 +216,7 @@ def test_toxicity_learns_words_and_forms(docs):
             own.insert(draw.randrange(len(own)), draw.choice(["zorgblat", "quxvile" + draw.choice(WORDS)]))
         texts.append(" ".join(own))
     model = toxicity.train(texts[:400], np.array(labels[:400]))
-    scores = model.scores(__import__("pyarrow").array(texts[400:]))
+    scores = model.scores(pa.array(texts[400:]))
     assert np.mean((scores >= toxicity.THRESHOLD) == np.array(labels[400:])) > 0.95
     rows = docs.select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()
     assert len(rows) == docs.count() and all(0 <= r.s <= 1 for r in rows)
