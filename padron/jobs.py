@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import addresses, counts, export, family, groups, ingest, people, profile, quality, stored
+from padron.plans import addresses, columns, counts, export, family, groups, history, ingest, names, people, places
+from padron.plans import profile, quality, refresh, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +55,10 @@ JOBS: dict[str, Job] = {
     "family_classification": stored.family_classification_from,
     "family_refresh": stored.family_refresh_from,
     "stored_table_query": stored.stored_table_query_from,
+    "people_files_merge": refresh.people_files_merge_from,
+    "source_files_refresh": refresh.source_files_refresh_from,
+    "belongings_flag_history": history.belongings_flag_history_from,
+    "vehicles_by_place_report": places.vehicles_by_place_report_from,
+    "table_column_profile": columns.table_column_profile_from,
+    "person_name_normalization": names.person_name_normalization_from,
 }

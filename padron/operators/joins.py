@@ -3,16 +3,15 @@
 A shuffled join sends every row of one key to one task, so a key holding a third of a large table
 makes one task do a third of the work. ``find_hot_keys`` finds such keys with one counting
 aggregation over the key columns; ``balanced_join`` then spreads each hot key's rows over several
-salt buckets and replicates the other side's rows of that key once per bucket. All other keys join as usual, and Spark still picks the physical strategy (broadcast
-when a side's size estimate is small, sort-merge otherwise; adaptive execution re-checks at run
-time). The join result is the same as a plain join: every row is kept, none is sampled or capped.
+salt buckets and repeats the other side's rows of that key once per bucket. All other keys join as
+usual. Salts are plain expressions, so Spark still sees how small a side is and broadcasts it if it
+can; then nothing is shuffled. The result is that of a plain join: no row is dropped or sampled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Session setting that tunes skew handling: a task should join at most this many rows of one key.
 CONF_ROWS_PER_TASK = "padron.skew.rowsPerTask"
@@ -24,12 +23,26 @@ ROW_ID = "_fila"
 
 _SALT_LEFT = "_salt_l"
 _SALT_RIGHT = "_salt_r"
-_HOT_KEY = "_hot_key"
-_BUCKETS = "_buckets"
 
 HotKeys = dict  # key value -> number of salt buckets (> 1)
 
 
+def hot_limit(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of one key a task may join: the configured number, or a quarter of a shuffle
+    partition's even share if that is more. So hot keys are at most four times the partitions, however
+    many rows there are."""
+    rows_per_task = int(spark.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    return max(rows_per_task, total_rows // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def hot_keys_of_counts(counts: DataFrame, key: str, rows: str) -> HotKeys:
+    """Hot keys of a table whose number of ``rows`` per ``key`` is known. ``counts`` is read twice, so
+    it should be stored."""
+    total = counts.agg(F.sum(rows)).first()[0] or 0
+    limit = hot_limit(counts.sparkSession, total)
+    return {r[0]: -(-r[1] // limit) for r in counts.where(F.col(rows) > limit).select(key, rows).collect()}
+
+
 def find_hot_keys(
     df: DataFrame,
     columns: list[str],
@@ -37,18 +50,18 @@ def find_hot_keys(
     rows_per_task: int | None = None,
     total_rows: int | None = None,
 ) -> dict[str, HotKeys]:
-    """For each column, the keys with more than ``rows_per_task`` rows and how many buckets each needs.
+    """For each column, the keys with more than ``rows_per_task`` rows (``hot_limit`` if not given) and
+    how many buckets each needs.
 
-    A table with no more rows than the threshold has no hot key (``total_rows``, when the caller
-    knows it, saves counting). Otherwise one aggregation counts every key of the listed columns
-    (partial counts are combined in each task before the shuffle, so only key counts move). At
-    most rows/rows_per_task keys can pass the threshold, which bounds what reaches the driver.
-    NULL keys are left out: they never match an equi-join.
+    A table with no more rows than the limit has no hot key (``total_rows``, when the caller knows
+    it, saves counting). Otherwise one aggregation counts every key of the listed columns (partial
+    counts are combined in each task before the shuffle, so only key counts move). NULL keys are left
+    out: they never match an equi-join.
     """
-    spark = df.sparkSession
-    rows_per_task = int(rows_per_task or spark.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
     result: dict[str, HotKeys] = {c: {} for c in columns}
-    if (df.count() if total_rows is None else total_rows) <= rows_per_task:
+    total = df.count() if total_rows is None else total_rows
+    limit = rows_per_task or hot_limit(df.sparkSession, total)
+    if total <= limit:
         return result
     # Columns of one type are counted together: each row gives one (column, key) pair per column.
     by_type: dict[str, list[str]] = {}
@@ -60,15 +73,9 @@ def find_hot_keys(
                 F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("key")) for c in group])
             ).alias("t")
         ).select("t.col", "t.key")
-        counts = (
-            tagged.where(F.col("key").isNotNull())
-            .groupBy("col", "key")
-            .count()
-            .where(F.col("count") > rows_per_task)
-            .collect()
-        )
-        for r in counts:
-            result[r["col"]][r["key"]] = -(-r["count"] // rows_per_task)
+        counts = tagged.where(F.col("key").isNotNull()).groupBy("col", "key").count()
+        for r in counts.where(F.col("count") > limit).collect():
+            result[r["col"]][r["key"]] = -(-r["count"] // limit)
     return result
 
 
@@ -86,13 +93,13 @@ def keep_row_identity(df: DataFrame, *columns: str) -> list[str]:
     return [*columns, ROW_ID] if ROW_ID in df.columns else list(columns)
 
 
-def _hot_table(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField(_HOT_KEY, df.schema[key].dataType), T.StructField(_BUCKETS, T.IntegerType())]
-    )
-    rows = [(k, int(n)) for k, n in hot.items()]
-    # At most rows/rows_per_task keys, so broadcasting it is safe.
-    return F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+def _buckets(key: Column, hot: HotKeys) -> Column:
+    """The number of salt buckets of a key, rounded up to a power of two, so that a few set lookups
+    tell it; 1 for keys that are not hot."""
+    keys_by_size: dict[int, list] = {}
+    for value, n in hot.items():
+        keys_by_size.setdefault(1 << (n - 1).bit_length(), []).append(value)
+    return F.coalesce(*[F.when(key.isin(values), n) for n, values in keys_by_size.items()], F.lit(1))
 
 
 def balanced_join(
@@ -108,51 +115,25 @@ def balanced_join(
     ``how`` is inner, left, left_semi or left_anti; ``big`` is always the preserved side. Each hot
     key's ``big`` rows get a salt in [0, buckets) from a hash of the row (of its ``ROW_ID`` when
     present); ``small`` rows of that key are repeated once per salt, so every ``big`` row meets
-    exactly the ``small`` rows it would have met without salting. Key column names must differ
-    between the sides.
+    exactly the ``small`` rows it would have met without salting. Rows with a NULL key match nothing
+    but may stay, so each gets a salt of its own. Key column names must differ between the sides.
     """
+    if not hot and how in ("inner", "left_semi"):
+        return big.join(small, big[big_key] == small[small_key], how)
     if ROW_ID in big.columns:
         hashable = [F.col(ROW_ID)]
     else:
         hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
-    if not hot:
-        if how == "inner" or how.endswith("semi"):
-            return big.join(small, big[big_key] == small[small_key], how)
-        # Rows with a NULL key match nothing but stay, so each gets a salt of its own. The other
-        # side's zero is computed from its key, or Spark would take it out of the join's keys.
-        apart = big.withColumn(_SALT_LEFT, F.when(F.col(f"`{big_key}`").isNull(), F.xxhash64(*hashable)).otherwise(0))
-        zero = small.withColumn(_SALT_RIGHT, F.xxhash64(F.col(f"`{small_key}`")).bitwiseAND(0))
-        condition = (apart[big_key] == zero[small_key]) & (apart[_SALT_LEFT] == zero[_SALT_RIGHT])
-        return apart.join(zero, condition, how).drop(_SALT_LEFT, _SALT_RIGHT)
-
-    hot_big = _hot_table(big, big_key, hot)
-    salted_big = (
-        big.join(hot_big, big[big_key] == hot_big[_HOT_KEY], "left")
-        .withColumn(
-            _SALT_LEFT,
-            F.when(F.col(f"`{big_key}`").isNull(), F.hash(*hashable))
-            .when(F.col(_BUCKETS).isNull(), F.lit(0))
-            .otherwise(F.pmod(F.xxhash64(*hashable), F.col(_BUCKETS)).cast("int")),
-        )
-        .drop(_HOT_KEY, _BUCKETS)
-    )
-    hot_small = _hot_table(small, small_key, hot)
-    salted_small = (
-        small.join(hot_small, small[small_key] == hot_small[_HOT_KEY], "left")
-        .withColumn(
-            _SALT_RIGHT,
-            F.explode(
-                F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col(_BUCKETS) - 1)
-                )
-            ),
-        )
-        .drop(_HOT_KEY, _BUCKETS)
-    )
+    left, right = F.col(f"`{big_key}`"), F.col(f"`{small_key}`")
+    row = F.xxhash64(*hashable)
+    salted_big = big.withColumn(_SALT_LEFT, F.when(left.isNull(), row).otherwise(F.pmod(row, _buckets(left, hot or {}))))
+    if hot:
+        salts = F.explode(F.sequence(F.lit(0).cast("bigint"), (_buckets(right, hot) - 1).cast("bigint")))
+    else:
+        # Zero, computed from the key, or Spark would take it out of the join's keys.
+        salts = F.xxhash64(right).bitwiseAND(0)
+    salted_small = small.withColumn(_SALT_RIGHT, salts)
     condition = (salted_big[big_key] == salted_small[small_key]) & (
         salted_big[_SALT_LEFT] == salted_small[_SALT_RIGHT]
     )
-    joined = salted_big.join(salted_small, condition, how)
-    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
-        return joined.drop(_SALT_LEFT)
-    return joined.drop(_SALT_LEFT, _SALT_RIGHT)
+    return salted_big.join(salted_small, condition, how).drop(_SALT_LEFT, _SALT_RIGHT)

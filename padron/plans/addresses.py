@@ -2,9 +2,10 @@
 
 Place names (country, province, town) are grouped by a spelling key that ignores case, surrounding
 spaces and accents, so 'España', 'ESPAÑA', 'Espana' and ' España' share one key; each key's
-canonical spelling is its most frequent trimmed spelling (the greater one on a tie). The votes are
-counted with partial aggregation, and their totals tell which keys are hot, so the join back to
-the rows needs no extra pass to salt a name that almost every row shares.
+canonical spelling is its most frequent trimmed spelling (the greater one on a tie). In provinces and
+towns ñ is a letter of its own, as places may differ in nothing else; no two countries do. The votes are
+counted with partial aggregation and stored, and their totals tell which keys are hot, so the join back
+to the rows needs no extra pass to salt a name that almost every row shares.
 """
 
 from __future__ import annotations
@@ -12,37 +13,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.operators.joins import (
-    CONF_ROWS_PER_TASK,
-    DEFAULT_ROWS_PER_TASK,
-    balanced_join,
-    keep_row_identity,
-)
+from padron.operators.joins import balanced_join, hot_keys_of_counts, keep_row_identity
+from padron.session import checkpoint_root
 from padron.sources.register import Register
 
 # Accented lower-case letters and the plain letters they are keyed under, position by position.
-ACCENTED = "áàâäãéèêëíìîïóòôöõúùûüñç"
-PLAIN = "aaaaaeeeeiiiiooooouuuunc"
+ACCENTED = "áàâäãéèêëíìîïóòôöõúùûüç"
+PLAIN = "aaaaaeeeeiiiiooooouuuuc"
 
 PLACE_COLUMNS = ("pais", "provincia", "ciudad")
 
 
-def spelling_key(text: Column) -> Column:
+def spelling_key(text: Column, keep_enye: bool) -> Column:
     """Lower-case, trimmed, accent-free form of a name; NULL for NULL or blank names.
 
     Combining marks (accents written apart from their letter) are dropped, and accented letters
-    are replaced by their plain letter.
+    are replaced by their plain letter; ñ, however it is written, stays or becomes n.
     """
-    unmarked = F.regexp_replace(F.trim(text), "[\u0300-\u036f]", "")
-    folded = F.translate(F.lower(unmarked), ACCENTED, PLAIN)
+    composed = F.replace(F.lower(F.trim(text)), F.lit("n\u0303"), F.lit("ñ"))
+    folded = F.translate(F.regexp_replace(composed, "[\u0300-\u036f]", ""), ACCENTED, PLAIN)
+    if not keep_enye:
+        folded = F.translate(folded, "ñ", "n")
     return F.when(folded != "", folded)
 
 
 def canonical_spellings(df: DataFrame, column: str) -> DataFrame:
     """``df`` with ``column`` replaced by the most frequent spelling among names of its key."""
-    spark = df.sparkSession
+    checkpoint_root(df.sparkSession)
     key, spelling = f"_{column}_key", f"_{column}_spelling"
-    keyed = df.withColumn(key, spelling_key(F.col(column)))
+    keyed = df.withColumn(key, spelling_key(F.col(column), column != "pais"))
     votes = (
         keyed.where(F.col(key).isNotNull())
         .groupBy(key, F.trim(F.col(column)).alias(spelling))
@@ -51,11 +50,8 @@ def canonical_spellings(df: DataFrame, column: str) -> DataFrame:
     best = votes.groupBy(F.col(key).alias(f"{key}_b")).agg(
         F.max(F.struct("n", spelling)).alias("top"), F.sum("n").alias("rows")
     )
-    best = best.select(f"{key}_b", F.col(f"top.{spelling}").alias(spelling), "rows")
-    rows_per_task = int(spark.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    # Key totals are exact, so hot keys come without another pass; at most rows/rows_per_task.
-    heavy = best.where(F.col("rows") > rows_per_task).select(f"{key}_b", "rows").collect()
-    hot = {r[0]: -(-r[1] // rows_per_task) for r in heavy}
+    best = best.select(f"{key}_b", F.col(f"top.{spelling}").alias(spelling), "rows").checkpoint()
+    hot = hot_keys_of_counts(best, f"{key}_b", "rows")
     joined = balanced_join(keyed, best.drop("rows"), key, f"{key}_b", how="left", hot=hot)
     return joined.withColumn(column, F.col(spelling)).drop(key, f"{key}_b", spelling)
 
@@ -85,8 +81,14 @@ def normalized_addresses(domicilios: DataFrame) -> DataFrame:
     )
 
 
+def _key_sql(column: str) -> str:
+    # Out of reach of strip_accents for a moment, ñ stays a letter of its own.
+    name = f"replace(lower(nfc_normalize(trim({column}, ' '))), 'ñ', chr(1))"
+    return f"replace(strip_accents({name}), chr(1), '{'n' if column == 'pais' else 'ñ'}')"
+
+
 def _canonical_sql(column: str) -> str:
-    key = f"translate(lower(strip_accents(trim({column}, ' '))), '{ACCENTED}', '{PLAIN}')"
+    key = _key_sql(column)
     return f"""
   {column}_votes AS (
     SELECT {key} AS k, trim({column}, ' ') AS v, COUNT(*) AS n FROM domicilios
@@ -105,9 +107,9 @@ SELECT d.persona, pb.v AS pais, vb.v AS provincia, cb.v AS ciudad,
        END AS c_postal,
        NULLIF(regexp_replace(trim(d.puerta, ' '), '([0-9])[°o]', '\\1º', 'g'), '') AS puerta
 FROM domicilios d
-LEFT JOIN pais_best pb ON pb.k = translate(lower(strip_accents(trim(d.pais, ' '))), '{ACCENTED}', '{PLAIN}')
-LEFT JOIN provincia_best vb ON vb.k = translate(lower(strip_accents(trim(d.provincia, ' '))), '{ACCENTED}', '{PLAIN}')
-LEFT JOIN ciudad_best cb ON cb.k = translate(lower(strip_accents(trim(d.ciudad, ' '))), '{ACCENTED}', '{PLAIN}')
+LEFT JOIN pais_best pb ON pb.k = {_key_sql("pais")}
+LEFT JOIN provincia_best vb ON vb.k = {_key_sql("provincia")}
+LEFT JOIN ciudad_best cb ON cb.k = {_key_sql("ciudad")}
 """
 
 

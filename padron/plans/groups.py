@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators.components import connected_components
-from padron.operators.joins import CONF_ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK, balanced_join
+from padron.operators.joins import balanced_join, hot_keys_of_counts
 from padron.plans.profile import bridge_hot_keys, matched_pairs
 from padron.session import checkpoint_root
 from padron.sources.register import Register
@@ -19,9 +19,10 @@ def co_owner_groups(personas: DataFrame, pertenencias: DataFrame, vehiculos: Dat
     connects exactly the same people. Components of those links are the groups; a person whose
     vehicles have no other owner is a group of one.
     """
-    spark = personas.sparkSession
+    checkpoint_root(personas.sparkSession)
     hot = hot or {}
-    pairs = matched_pairs(personas, pertenencias, vehiculos, hot)
+    # Stored, as the centres, the links and the owners are all taken from them.
+    pairs = matched_pairs(personas, pertenencias, vehiculos, hot).checkpoint()
     centres = pairs.groupBy(F.col("vehiculo").alias("v")).agg(F.min("persona").alias("centre"))
     links = balanced_join(pairs, centres, "vehiculo", "v", hot=hot.get("vehiculo")).select(
         F.col("persona").alias("a"), F.col("centre").alias("b")
@@ -32,16 +33,9 @@ def co_owner_groups(personas: DataFrame, pertenencias: DataFrame, vehiculos: Dat
         owners.join(components, owners["persona"] == components["node"], "left")
         .select(F.col("persona").alias("id_persona"), F.coalesce("root", "persona").alias("grupo"))
     )
-    checkpoint_root(spark)
-    grouped = grouped.checkpoint(eager=True)
-    sizes = grouped.groupBy(F.col("grupo").alias("g")).agg(F.count(F.lit(1)).alias("tamano"))
-    rows_per_task = int(spark.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    # Group sizes are exact, so the large groups are known without another pass; there are at most
-    # people/rows_per_task of them.
-    hot_groups = {
-        r["g"]: -(-r["tamano"] // rows_per_task)
-        for r in sizes.where(F.col("tamano") > rows_per_task).collect()
-    }
+    grouped = grouped.checkpoint()
+    sizes = grouped.groupBy(F.col("grupo").alias("g")).agg(F.count(F.lit(1)).alias("tamano")).checkpoint()
+    hot_groups = hot_keys_of_counts(sizes, "g", "tamano")
     return balanced_join(grouped, sizes, "grupo", "g", hot=hot_groups).select("id_persona", "grupo", "tamano")
 
 

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.operators.joins import CONF_ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK, balanced_join
+from padron.operators.joins import balanced_join, hot_keys_of_counts
 from padron.session import checkpoint_root
 from padron.sources.register import Register, read_table
 
-# What Unicode defines as white space.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# A character that Unicode defines as white space, and a run of them.
+WHITE_CHARACTER = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITE_SPACE = re.compile(WHITE_CHARACTER + "+")
 
 
 def normal_name(name: str | None) -> str | None:
@@ -39,8 +40,7 @@ def shared_names(people: DataFrame) -> DataFrame:
     people have it; both NULL for a NULL or blank name."""
     keyed = people.withColumn("clave", name_key(F.col("nombre")))
     counts = keyed.where("clave IS NOT NULL").groupBy(F.col("clave").alias("_clave")).agg(F.count("*").alias("iguales")).checkpoint()
-    rows_per_task = int(people.sparkSession.conf.get(CONF_ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    hot = {r[0]: -(-r[1] // rows_per_task) for r in counts.where(F.col("iguales") > rows_per_task).collect()}
+    hot = hot_keys_of_counts(counts, "_clave", "iguales")
     joined = balanced_join(keyed, counts, "clave", "_clave", how="left", hot=hot)
     return joined.select("registro", "id", "nombre", "clave", "iguales")
 

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate files (text exports, stream checkpoints, lineage cuts) put them under
 the folder the cluster names in ``spark.checkpoint.dir``, which is shared by all executors. The
-folder is read from the session; when a session has none (a bare local session), one is made under
-the session's warehouse folder so jobs still have a place every task can reach.
+folder is read from the session. A local session that has none gets one under its warehouse folder; on a
+cluster it must be set, as no other folder is known to be shared.
 """
 
 from __future__ import annotations
@@ -36,13 +36,15 @@ def build_session(app_name: str = "padron", master: str | None = None, conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse folder only when none is configured."""
+    """The session's checkpoint folder, set under the warehouse folder for local sessions without one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

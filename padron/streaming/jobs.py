@@ -122,6 +122,43 @@ def start_label_counts(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_monthly_counts(
+    belongings: DataFrame, table: str, late: str, checkpoint: str, lateness_days: int = 90,
+    available_now: bool = True, interval: str | None = None,
+) -> StreamingQuery:
+    """Keep ``table`` at the number of belongings per month (UTC) of registration, in time and late.
+
+    A row is late if it was registered over ``lateness_days`` before the latest registration in all
+    earlier micro-batches. Late rows are written to ``late`` with all their columns. Spark's own watermark
+    would drop them, so each micro-batch stores the totals up to it under ``checkpoint``, and the next one
+    starts from these. A micro-batch that is repeated after a stop replaces what it wrote before.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("registrado") / 86400).cast("int"))
+    at = F.unix_micros("registrado")
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        # One row per month and micro-batch, so what is read here stays small.
+        earlier = session.read.parquet(f"{checkpoint}/totales/lote={epoch - 1}") if epoch else None
+        latest = earlier.agg(F.max("ultimo")).first()[0] if earlier else None
+        is_late = F.lit(False) if latest is None else F.coalesce(at < latest - lateness_days * 86_400_000_000, F.lit(False))
+        batch.where(is_late).write.mode("overwrite").parquet(f"{late}/lote={epoch}")
+        totals = batch.groupBy(F.trunc(day, "month").alias("mes")).agg(
+            F.count_if(~is_late).alias("a_tiempo"), F.count_if(is_late).alias("tardias"), F.max(at).alias("ultimo")
+        )
+        if earlier:
+            sums = [F.sum(c).alias(c) for c in ("a_tiempo", "tardias")]
+            totals = totals.unionByName(earlier).groupBy("mes").agg(*sums, F.max("ultimo").alias("ultimo"))
+        path = f"{checkpoint}/totales/lote={epoch}"
+        totals.write.mode("overwrite").parquet(path)
+        months = session.read.parquet(path).selectExpr("mes", "a_tiempo + tardias AS filas", "a_tiempo", "tardias")
+        catalog.replace_content(session, table, months)
+
+    rows = belongings.select(*PERTENENCIAS.names)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
+    return _trigger(writer, available_now, interval).start()
+
+
 def source_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw source lines, each with its source, file and number, from Parquet files landing under ``path``."""
     reader = spark.readStream.schema(RAW_LINES)

@@ -77,3 +77,13 @@ def test_copies_of_one_row_are_spread(spark, tmp_path):
             spark.conf.set(k, v)
     assert sum(per_task) == 402
     assert max(per_task) <= 200
+
+
+def test_small_tables_are_broadcast_with_hot_keys(spark, sf0001, capsys):
+    reg = Register(spark, sf0001)
+    hot = find_hot_keys(reg.pertenencias_raw, ["persona", "vehiculo"], rows_per_task=50)
+    assert hot["persona"]
+    capsys.readouterr()
+    profile.ownership_profile(reg.personas, reg.pertenencias, reg.vehiculos, hot).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
