@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from padron.session import checkpoint_root, work_path
 
-# Redraws of a value until the check gives up; each redraw of an address makes it longer.
+# Redraws of a value until the check gives up. Each makes the surrogate longer, so that even the shortest
+# values find one of their own; only card numbers and IPv4 addresses keep their length.
 MAX_DRAWS = 50
 
 # Titles by the gender that they tell.
@@ -135,14 +136,14 @@ def surrogate(key: str, kind: str, value: str, turn: int = 0) -> str:
         syllables, endings = SYLLABLES[_script(value)]
         middle = "".join(syllables[next(draw) % len(syllables)] for _ in range(2 + turn + (kind == "name-surname")))
         return middle + endings.get(kind[5:], "")
-    return _alike(value, draw)
+    return _alike(value, draw) + "".join(str(next(draw) % 10) for _ in range(turn))
 
 
 def _formed(new: str, old: str, kind: str) -> str:
     """A surrogate in the form that its value has in a text."""
     if kind in ("phone", "card"):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in old)
+        return "".join([*(next(digits) if c.isdigit() else c for c in old), *digits])
     if kind.startswith("name-") or kind == "email":
         return new.upper() if old.isupper() else new.title() if kind != "email" and old[0].isupper() else new
     return new

@@ -243,6 +243,14 @@ def test_surrogates_stay_distinct(spark):
     assert turns and len({surrogates.surrogate("key", "name-m", f"a{i}", turns.get(f"a{i}", 0)) for i in range(900)}) == 900
 
 
+def test_short_values_find_surrogates(spark):
+    texts = spark.createDataFrame([(f"token: {i}",) for i in range(10)], "text string")
+    found = [r.text for r in surrogates.with_surrogates(texts, "key").collect()]
+    assert len(set(found)) == 10 and all(re.fullmatch(r"token: \d{2,}", t) for t in found)
+    phone = surrogates.surrogate("key", "phone", "5550104477", 2)
+    assert re.fullmatch(r"\(\d{3}\) \d{3}-\d{6}", surrogates._formed(phone, "(555) 010-4477", "phone"))
+
+
 def test_pipeline_filters_and_encodes(spark, sf001):
     docs = jobs.table(spark, sf001, "documents")
     out = corpus_pipeline.run(spark, sf001)
