@@ -4,7 +4,8 @@ Detected are e-mail addresses, telephone and card numbers, IPv4 addresses, passw
 access keys, and names after a title. Each distinct value gets one surrogate, derived from a secret
 key, so a person who occurs twice is still one person, in any document and any spelling. A surrogate
 has the form of its original: digits stand for digits, letters for letters of the same script and
-case, a valid card number stays valid, and a name keeps the gender that its title tells.
+case, a valid card number stays valid, and a name keeps the gender that its title tells. Initials
+become short names, as there are too few letters for one each.
 
 Two values must not share a surrogate, and no surrogate may be another value of the corpus. The
 distinct values are checked for both in Spark, and those that clash are drawn again. Clashes are
@@ -32,9 +33,16 @@ TITLES = {
     "f": "Mrs Ms Miss Madame Mme Frau Señora Sra Doña Госпожа Κυρία",
     "m": "Mr Sir Monsieur Herr Señor Sr Don Господин Κύριος",
 }
-NAME = r"[^\W\d_a-z][^\W\d_]+"
+# Letters with apostrophes, as in O'Brien, but without endings, as in Smith's.
+LETTERS = r"(?:[^\W\d_]|['’](?!(?i:s|ll|d|ve|re|m|t)\b)[^\W\d_])+"
+NAME = rf"[^\W\d_a-z]{LETTERS}"
+CAPITAL = r"\b[^\W\d_a-zß-öø-ÿά-ώа-џ]"
+INITIALS = rf"(?:{CAPITAL}(?:\.[ -]?|[ -]))*"
+INITIAL = re.compile(rf"{CAPITAL}(?:\.|(?=[ -]))")
+# Each word that may repeat a name, with the initials before it; after d'Anne comes Anne.
+WORD = re.compile(rf"(?P<initials>(?:{CAPITAL}\.[ -]?)*)\b(?=(?P<word>{LETTERS})\b)[^\W\d_]+")
 PERSON = re.compile(
-    rf"\b(?:(?P<f>{'|'.join(TITLES['f'].split())})|{'|'.join(TITLES['m'].split())})\b\.? (?P<name>{NAME}(?:[ -]{NAME}){{0,2}})"
+    rf"\b(?:(?P<f>{'|'.join(TITLES['f'].split())})|{'|'.join(TITLES['m'].split())})\b\.? (?P<name>{INITIALS}{NAME}(?:[ -]{INITIALS}{NAME}){{0,2}})"
 )
 TITLED = [title + end for some in TITLES.values() for title in some.split() for end in (" ", ". ")]
 # Only lines with one of these characters can hold the other types.
@@ -52,9 +60,9 @@ TYPES = re.compile(
 PHONE_DIGITS = 9
 ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 SYLLABLES = {
-    0: ("bal cor den fal gar hel jor kel lam mar nor pel ros sal tor val wen zan".split(), {"f": "ina", "m": "on"}),
-    1: ("бел вор гор дан кор лав мир нов пол рад сав тар".split(), {"f": "ина", "m": "ан"}),
-    2: ("βαλ γερ δαμ θεο καλ λεω μαρ νικ παν ρον στεφ φιλ".split(), {"f": "ία", "m": "ος"}),
+    0: ("bal cor den fal gar hel jor kel lam mar nor pel ros sal tor val wen zan".split(), {"f": "ina", "m": "on", "initial": "i"}),
+    1: ("бел вор гор дан кор лав мир нов пол рад сав тар".split(), {"f": "ина", "m": "ан", "initial": "и"}),
+    2: ("βαλ γερ δαμ θεο καλ λεω μαρ νικ παν ρον στεφ φιλ".split(), {"f": "ία", "m": "ος", "initial": "ι"}),
 }
 VALUES = "array<struct<kind: string, value: string>>"
 
@@ -65,6 +73,11 @@ def _script(text: str) -> int:
     return 1 if "Ѐ" <= first <= "ԯ" else 2 if "Ͱ" <= first <= "Ͽ" else 0
 
 
+def _spelling(name: str) -> str:
+    """What all spellings of a name have in common."""
+    return name.casefold().replace("’", "'")
+
+
 def find_values(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of all personal data, in order and apart. The value is the same for
     all spellings: digits alone, or lower case."""
@@ -80,15 +93,20 @@ def find_values(text: str) -> list[tuple[int, int, str, str]]:
             if kind != "phone" or len(value) >= PHONE_DIGITS:
                 found.append((*m.span(kind), kind, value))
     names: dict[str, str] = {}
+    initials = []
     for m in PERSON.finditer(text) if any(map(text.__contains__, TITLED)) else ():
-        parts = re.split("[ -]", m["name"])
+        parts = [_spelling(p) for p in re.findall(NAME, m["name"])]
         names |= {p: "f" if m["f"] else "m" for p in parts[:-1]} | {parts[-1]: names.get(parts[-1], "surname")}
-    if names:
-        # A name that a title has revealed is replaced wherever the text repeats it.
-        taken = {i for a, b, *_ in found for i in range(a, b)}
-        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b", text):
-            if m.start() not in taken:
-                found.append((*m.span(), "name-" + names[m[0]], m[0].lower()))
+        initials.append(m.span("name"))
+    taken = {i for a, b, *_ in found for i in range(a, b)} if names else ()
+    # A name that a title has revealed is replaced wherever the text repeats it, in upper or lower case.
+    for m in WORD.finditer(text) if names else ():
+        value = _spelling(m["word"])
+        if value in names and m.start("word") not in taken:
+            found.append((*m.span("word"), "name-" + names[value], value))
+            initials.append(m.span("initials"))
+    places = {i.span() for span in initials for i in INITIAL.finditer(text, *span)}
+    found += [(a, b, "name-initial", _spelling(text[a])) for a, b in places if a not in taken]
     return sorted(found)
 
 
@@ -145,7 +163,7 @@ def _formed(new: str, old: str, kind: str) -> str:
         digits = iter(new)
         return "".join([*(next(digits) if c.isdigit() else c for c in old), *digits])
     if kind.startswith("name-") or kind == "email":
-        return new.upper() if old.isupper() else new.title() if kind != "email" and old[0].isupper() else new
+        return new.upper() if old[kind != "email" :].isupper() else new.title() if kind != "email" and old[0].isupper() else new
     return new
 
 

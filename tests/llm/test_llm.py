@@ -232,8 +232,8 @@ def test_surrogates(spark, docs, nothing):
         assert a == b != value and r.n == 2 and r.own == "kept"
         assert re.sub(r"\d+", "9", re.sub("[a-z]+", "a", a))[-1] == re.sub(r"\d+", "9", re.sub("[a-z]+", "a", value))[-1]
     assert surrogates._check_sum(re.sub(r"\D", "", found[2].text.split(" and ")[0])) % 10 == 0
-    name = re.fullmatch(r"Mrs (\w+ina) (\w+) met Mr\. \2\. ANN left 2024-01-05 12:30\.", found[5].text)
-    assert name and [r.text for r in found[6:]] == ["nothing here", None, ""]
+    name = re.fullmatch(r"Mrs (\w+ina) (\w+) met Mr\. \2\. (\w+) left 2024-01-05 12:30\.", found[5].text)
+    assert name and name[3] == name[1].upper() and [r.text for r in found[6:]] == ["nothing here", None, ""]
     assert surrogates.with_surrogates(nothing, "key").count() == 0
 
 
@@ -243,6 +243,18 @@ def test_surrogates_stay_distinct(spark):
     assert turns and len({surrogates.surrogate("key", "name-m", f"a{i}", turns.get(f"a{i}", 0)) for i in range(900)}) == 900
 
 
+def test_names_in_any_form():
+    text = "Mr. J. Smith and Mr O’Brien's son met Mr BERG. Later J. Smith, O'BRIEN, d'Berg and berg left; I stayed. Mrs Ann K Lee"
+    new, n = surrogates.replace_values(text, "key", {})
+    form = (
+        r"Mr\. (\w+i) (\w+) and Mr (\w+)'s son met Mr (\w+)\. "
+        r"Later \1 \2, (\w+), d'(\w+) and (\w+) left; I stayed\. Mrs (\w+ina) (\w+i) (\w+)"
+    )
+    found = re.fullmatch(form, new)
+    assert n == 12 and found and found[5] == found[3].upper() and found[4] == found[6].upper() == found[7].upper()
+    assert not re.search(r"(?i)smith|brien|berg|ann|lee|\b[jk]\b", new)
+
+
 def test_short_values_find_surrogates(spark):
     texts = spark.createDataFrame([(f"token: {i}",) for i in range(10)], "text string")
     found = [r.text for r in surrogates.with_surrogates(texts, "key").collect()]
