@@ -222,6 +222,13 @@ def test_toxicity_learns_words_and_forms(docs):
     assert len(rows) == docs.count() and all(0 <= r.s <= 1 for r in rows)
 
 
+def test_toxicity_learns_from_thousands_of_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.extend(texts))
+    toxicity.learn_toxicity(spark.range(4_000).selectExpr("concat('text ', id) as text", "id % 2 as toxic"))
+    assert len(seen) == 4_000
+
+
 def test_surrogates(spark, docs, nothing):
     values = ["ann.lee@mail.example.com", "+1 (555) 010-4477", "4111 1111 1111 1111", "192.0.2.44", "password=hunter22x"]
     texts = [f"{v} and {v}" for v in values] + ["Mrs Ann Berg met Mr. Berg. ANN left 2024-01-05 12:30.", "nothing here", None, ""]
