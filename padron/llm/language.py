@@ -159,15 +159,17 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """A model of the languages that label a text; None if there is no such text.
 
-    Spark counts the contexts of about ``SAMPLE_TEXTS`` texts per language, or of all if there are
+    Spark counts the contexts of about ``SAMPLE_TEXTS`` distinct texts per language, or of all if there are
     fewer; what reaches the driver is bounded by that sample.
     """
     known = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null and text != ''")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_TEXTS / n))])
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    # Spark would put so small a table into one task.
+    sample = sample.distinct().repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     grams = sample.mapInArrow(_count_grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rows = grams.toArrow()
     langs = sorted(set(rows["lang"].to_pylist()))

@@ -273,11 +273,14 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel | None:
     """A model from texts labelled 0 or 1; None if there are none of either.
 
-    About ``SAMPLE_TEXTS`` texts are used, or all if there are fewer.
+    About ``SAMPLE_TEXTS`` distinct texts are used, or all if there are fewer. A text with both labels
+    has the one that most of its rows have, or 1.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    share = int(min(1.0, SAMPLE_TEXTS / max(known.count(), 1)) * 1_000_000)
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).orderBy(F.xxhash64("text")).toArrow()
+    share = int(min(1.0, SAMPLE_TEXTS / max(known.select(F.xxhash64("text")).distinct().count(), 1)) * 1_000_000)
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    texts = sample.groupBy("text").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+    rows = texts.orderBy(F.xxhash64("text")).toArrow()
     labels = rows["label"].to_numpy()
     return train(rows["text"].to_pylist(), labels) if len(set(labels.tolist())) == 2 else None
 

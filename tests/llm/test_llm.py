@@ -229,6 +229,16 @@ def test_toxicity_learns_from_thousands_of_texts(spark, monkeypatch):
     assert len(seen) == 4_000
 
 
+def test_copies_count_once_in_training(spark, monkeypatch):
+    copies = spark.range(1_000).selectExpr("concat('some text ', if(id < 50, id, 0)) as text", "id % 2 as toxic", "if(id < 50, 'x', 'y') as lang")
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.extend(texts))
+    toxicity.learn_toxicity(copies)
+    assert len(seen) == len(set(seen)) == 50
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 10)
+    assert language.learn_languages(copies).langs == ["x", "y"]
+
+
 def test_surrogates(spark, docs, nothing):
     values = ["ann.lee@mail.example.com", "+1 (555) 010-4477", "4111 1111 1111 1111", "192.0.2.44", "password=hunter22x"]
     texts = [f"{v} and {v}" for v in values] + ["Mrs Ann Berg met Mr. Berg. ANN left 2024-01-05 12:30.", "nothing here", None, ""]
