@@ -40,7 +40,7 @@ SPANS = "struct<n_words: bigint, spans: array<struct<first: int, last: int>>, it
 class PassageIndex:
     """A generalised suffix automaton over the words of some test items."""
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int = WINDOW):
         items = [(name, hashes) for name, hashes in items if len(hashes)]
         self.window = window
         self.shortest = min([window, *(len(h) for _, h in items)])
@@ -59,6 +59,8 @@ class PassageIndex:
             if len(ids) < window:
                 self.whole[state] = True
         for name, ids in texts:
+            if name is None:
+                continue
             for _, _, state in self.passages(ids.tolist()):
                 self.items.setdefault(state, set()).add(name) if len(ids) >= window else None
             if len(ids) < window:
@@ -182,8 +184,8 @@ def _item_words(texts: list[str]) -> list[np.ndarray]:
 
 
 def passage_indexes(items: DataFrame, item_id: str, text: str, window: int = WINDOW) -> Iterator[PassageIndex]:
-    """Automata of all items that have an id and a text, each from a bounded share of them."""
-    items = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("words")).dropna()
+    """Automata of all items that have a text, each from a bounded share of them."""
+    items = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("words")).where("words is not null")
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     groups = size // ITEM_BYTES_PER_AUTOMATON + 1
     for g in range(groups):
@@ -206,8 +208,8 @@ def contamination(text: Column, items: DataFrame, item_id: str = "item_id", item
     Fields: ``n_words``; ``n_hit``, words inside a passage; ``spans``, the word positions of the
     passages (``first`` to before ``last``); ``items``, the ids of items with a passage, as sorted
     strings; ``contaminated``, whether at least one word in ``ONE_WORD_IN`` is hit. A null or empty
-    text has no words and is clean. Items without id, text or words are left out; repeated items
-    are found alike.
+    text has no words and is clean. Items without text or words are left out; repeated items are
+    found alike, and those without an id too, but ``items`` doesn't list them.
     """
     found = [_finder(index)(text) for index in passage_indexes(items, item_id, item_text)]
     spans = F.array_sort(F.flatten(F.array(*[f["spans"] for f in found])))

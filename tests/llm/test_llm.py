@@ -78,8 +78,8 @@ def test_benchmark_passages(spark, docs, nothing):
     windows = {}
     for name, text in items:
         own = split(text)
-        for k in range(max(len(own) - 12, 1) if own and name else 0):
-            windows.setdefault(tuple(own[k : k + 13]), set()).add(str(name))
+        for k in range(max(len(own) - 12, 1) if own else 0):
+            windows.setdefault(tuple(own[k : k + 13]), set()).update([str(name)] if name else [])
     for r in docs.select("text", decontamination.contamination(F.col("text"), table).alias("c")).collect():
         own, hit, names = split(r.text), set(), set()
         for size in {len(w) for w in windows}:
