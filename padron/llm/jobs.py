@@ -94,7 +94,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
     """A model from the labelled documents that are not held out."""
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic")
-    return toxicity.learn_toxicity(docs.where(~held_out()).join(known, F.col("doc_id") == F.col("labelled")))
+    texts = docs.where(~held_out()).where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return toxicity.learn_toxicity(texts.join(known, F.col("doc_id") == F.col("labelled")), text_hash="text_hash")
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:

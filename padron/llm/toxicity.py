@@ -270,15 +270,18 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     return model
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel | None:
+def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", text_hash: str | None = None) -> ToxicityModel | None:
     """A model from texts labelled 0 or 1; None if there are none of either.
 
     About ``SAMPLE_TEXTS`` distinct texts are used, or all if there are fewer. A text with both labels
-    has the one that most of its rows have, or 1.
+    has the one that most of its rows have, or 1. If ``labelled`` is a join, ``text_hash`` should name a
+    column with ``xxhash64`` of the text from below it: then only the sampled texts are joined.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    share = int(min(1.0, SAMPLE_TEXTS / max(known.select(F.xxhash64("text")).distinct().count(), 1)) * 1_000_000)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    own_hash = F.col(text_hash) if text_hash else F.xxhash64(text)
+    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), own_hash.alias("hash"))
+    known = known.where("hash is not null and label in (0, 1)")
+    share = int(min(1.0, SAMPLE_TEXTS / max(known.select("hash").distinct().count(), 1)) * 1_000_000)
+    sample = known.where(F.pmod("hash", F.lit(1_000_000)) < share).where("text is not null")
     texts = sample.groupBy("text").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     rows = texts.orderBy(F.xxhash64("text")).toArrow()
     labels = rows["label"].to_numpy()
