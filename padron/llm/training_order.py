@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +159,28 @@ def slot_of(number: Column, size: int, key: str) -> Column:
     return slots(number)
 
 
+def packed(data: Column) -> Column:
+    """Each value compressed on its own. Ids are too even for the quick codec of Spark's shuffles."""
+
+    @F.arrow_udf("binary")
+    def compress(values: pa.Array) -> pa.Array:
+        codec = zstandard.ZstdCompressor()
+        return pa.array([codec.compress(value.as_buffer()) for value in values], pa.binary())
+
+    return compress(data)
+
+
+def unpacked(data: Column) -> Column:
+    """The values that ``packed`` compressed."""
+
+    @F.arrow_udf("binary")
+    def decompress(values: pa.Array) -> pa.Array:
+        codec = zstandard.ZstdDecompressor()
+        return pa.array([codec.decompress(value.as_buffer()) for value in values], pa.binary())
+
+    return decompress(data)
+
+
 def write_in_training_order(
     sequences: DataFrame, path: str, key: str, tokens: str = "tokens", per_shard: int = SEQUENCES_PER_SHARD
 ) -> DataFrame:
@@ -188,10 +211,10 @@ def write_in_training_order(
     )
     if total:
         (
-            placed.select("shard", "slot", F.col(tokens).cast("string").alias("value"))
+            placed.select("shard", "slot", packed(F.col(tokens)).alias("value"))
             .repartitionById(-(-total // per_shard), F.col("shard"))
             .sortWithinPartitions("shard", "slot")
-            .select("shard", "value")
+            .select("shard", unpacked(F.col("value")).cast("string").alias("value"))
             .write.partitionBy("shard").option("lineSep", "\n").text(path)
         )
     return placed.drop(tokens)
