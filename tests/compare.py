@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-REGISTER_TABLES = ("personas", "vehiculos", "pertenencias", "domicilios", "familias", "lineas_csv")
+TABLES = ("personas", "vehiculos", "pertenencias", "domicilios", "familias", "lineas_csv", "events", "orders", "part")
 
 
 def normalize(value):
@@ -38,7 +38,7 @@ def bag(rows) -> Counter:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in REGISTER_TABLES:
+    for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
