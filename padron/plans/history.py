@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from padron.operators.joins import find_hot_keys
+from padron.operators.running import running_totals
+from padron.session import checkpoint_root
 from padron.sources.register import Register
 
 PAIR = ["persona", "vehiculo"]
@@ -54,6 +57,41 @@ FROM changes
 """
 
 
+def ownership_overlaps(periods: DataFrame) -> DataFrame:
+    """Each period of ``belongings_flag_history`` with ``solapes``, how many other periods of its vehicle
+    share an instant with it.
+
+    These are all periods that start before it ends, less those that end by its start, and less itself.
+    So starts and ends are counted in order of time, and no pair of periods is listed.
+    """
+    key = [*PAIR, "desde"]
+    start, end = F.lit("inicio"), F.lit("final")
+    points = periods.select(*key, "hasta", F.explode(F.array(start, end)).alias("punto"))
+    points = points.withColumn("en", F.when(F.col("punto") == start, F.col("desde")).otherwise(F.col("hasta"))).checkpoint()
+    # At one instant ends come first, as a period excludes its last instant. An open end comes last of all.
+    is_start = F.col("punto") == start
+    totals = {"inicios": is_start.cast("bigint"), "finales": (~is_start).cast("bigint")}
+    hot = find_hot_keys(points, ["vehiculo"])["vehiculo"]
+    counted = running_totals(points, "vehiculo", "en", ["punto"], sums=totals, hot=hot)
+    overlaps = F.sum(F.when(is_start, -F.col("finales")).otherwise(F.col("inicios"))) - 1
+    return counted.groupBy(*key).agg(F.max("hasta").alias("hasta"), overlaps.alias("solapes"))
+
+
+OWNERSHIP_OVERLAPS_SQL = f"""
+WITH periods AS ({BELONGINGS_FLAG_HISTORY_SQL})
+SELECT p.persona, p.vehiculo, p.desde, p.hasta, count(*) - 1 AS solapes
+FROM periods p JOIN periods q ON q.vehiculo = p.vehiculo
+  AND q.desde < coalesce(p.hasta, TIMESTAMPTZ 'infinity') AND coalesce(q.hasta, TIMESTAMPTZ 'infinity') > p.desde
+GROUP BY ALL
+"""
+
+
 def belongings_flag_history_from(spark: SparkSession, folder: str) -> DataFrame:
     """The periods of all belongings of the register in ``folder``."""
     return belongings_flag_history(Register(spark, folder).pertenencias_raw)
+
+
+def ownership_overlaps_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of all belongings of the register in ``folder`` with how many others they overlap."""
+    checkpoint_root(spark)
+    return ownership_overlaps(belongings_flag_history_from(spark, folder))

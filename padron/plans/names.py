@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators.joins import balanced_join, hot_keys_of_counts
+from padron.operators.one_edit import one_edit_groups
 from padron.session import checkpoint_root
 from padron.sources.register import Register, read_table
 
@@ -45,9 +46,32 @@ def shared_names(people: DataFrame) -> DataFrame:
     return joined.select("registro", "id", "nombre", "clave", "iguales")
 
 
+def similar_names(people: DataFrame) -> DataFrame:
+    """Name keys of ``people`` (registro, nombre) that one typing error turns into another key.
+
+    ``en_personas`` and ``en_censo`` count the people with the key in each register, ``enlaces`` the keys
+    one error away, and ``grupo`` is the smallest key that a chain of errors leads to.
+    """
+    keyed = people.select("registro", name_key(F.col("nombre")).alias("clave")).where("clave IS NOT NULL")
+    counts = [F.count_if(F.col("registro") == r).alias(f"en_{r}") for r in ("personas", "censo")]
+    found = one_edit_groups(keyed.groupBy("clave").agg(*counts), "clave")
+    return found.select("clave", "en_personas", "en_censo", F.col("links").alias("enlaces"), F.col("smallest").alias("grupo"))
+
+
+def people_and_census(spark: SparkSession, folder: str) -> DataFrame:
+    """The people of the register and of the census: registro, id, nombre."""
+    people = Register(spark, folder).personas.select(F.lit("personas").alias("registro"), F.col("id_persona").alias("id"), "nombre")
+    census = read_table(spark, folder, "censo").select(F.lit("censo").alias("registro"), F.col("id_censo").alias("id"), "nombre")
+    return people.unionByName(census)
+
+
 def person_name_normalization_from(spark: SparkSession, folder: str) -> DataFrame:
     """Every person of the register and of the census in ``folder`` with the key of their name."""
     checkpoint_root(spark)
-    people = Register(spark, folder).personas.select(F.lit("personas").alias("registro"), F.col("id_persona").alias("id"), "nombre")
-    census = read_table(spark, folder, "censo").select(F.lit("censo").alias("registro"), F.col("id_censo").alias("id"), "nombre")
-    return shared_names(people.unionByName(census))
+    return shared_names(people_and_census(spark, folder))
+
+
+def census_person_links_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in the register and the census of ``folder`` that differ by one typing error."""
+    checkpoint_root(spark)
+    return similar_names(people_and_census(spark, folder))
