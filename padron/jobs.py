@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import addresses, columns, counts, export, family, groups, history, ingest, names, people, places
-from padron.plans import profile, quality, refresh, stored
+from padron.plans import addresses, changes, columns, counts, events, export, family, groups, history, ingest, names, people, places
+from padron.plans import profile, quality, ranks, refresh, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,4 +61,13 @@ JOBS: dict[str, Job] = {
     "vehicles_by_place_report": places.vehicles_by_place_report_from,
     "table_column_profile": columns.table_column_profile_from,
     "person_name_normalization": names.person_name_normalization_from,
+    "census_person_links": names.census_person_links_from,
+    "events_with_last_order": events.events_with_last_order_from,
+    "event_sequences": events.event_sequences_from,
+    "ownership_overlaps": history.ownership_overlaps_from,
+    "order_value_ranks": ranks.order_value_ranks_from,
+    "best_parts": ranks.best_parts_from,
+    "top_owners": ranks.top_owners_from,
+    "register_changes": changes.register_changes_from,
+    "ownership_profile_preview": profile.ownership_profile_preview_from,
 }

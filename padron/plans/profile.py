@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import gender_label, ownership_label
+from padron.operators.inspect import preview
 from padron.operators.joins import ROW_ID, balanced_join, find_hot_keys, keep_row_identity
 from padron.sources.register import Register
 
@@ -94,6 +95,13 @@ def ownership_profile(personas: DataFrame, pertenencias: DataFrame, vehiculos: D
     return label_profile(m)
 
 
+def ownership_profile_preview(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
+    """The first profile rows by person and vehicle. Rows that tie in the whole order are equal."""
+    m = matches(personas, pertenencias, vehiculos, hot)
+    first = preview(m, ["id_persona", "n_serie", "casa", "ordenador"])
+    return label_profile(first)
+
+
 def ownership_profile_with_address(
     personas: DataFrame,
     pertenencias: DataFrame,
@@ -143,6 +151,8 @@ JOIN personas p ON p.id_persona = b.persona
 JOIN vehiculos v ON v.n_serie = b.vehiculo
 """
 
+OWNERSHIP_PROFILE_PREVIEW_SQL = OWNERSHIP_PROFILE_SQL + "ORDER BY id_persona, n_serie, b.casa NULLS FIRST, b.ordenador NULLS FIRST LIMIT 20"
+
 JOINED_PEOPLE_VEHICLES_SQL = """
 SELECT p.id_persona AS id_Persona, p.nombre, p.genero, p.edad, p.altura, p.peso, p.familiares,
        b.casa, b.ordenador, v.tipo_vehiculo AS tipo_Vehiculo, v.matricula, v.combustible
@@ -174,6 +184,12 @@ def ownership_profile_from(spark: SparkSession, folder: str) -> DataFrame:
     return ownership_profile(reg.personas, bridge, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
 
 
+def ownership_profile_preview_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The first profile rows of the register in ``folder``."""
+    reg = Register(spark, folder)
+    return ownership_profile_preview(reg.personas, reg.pertenencias, reg.vehiculos, bridge_hot_keys(reg.pertenencias_raw))
+
+
 def joined_people_vehicles_from(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve-column match of the register in ``folder``."""
     reg = Register(spark, folder)
