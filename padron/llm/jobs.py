@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm import (
-    decontamination, language, pair_bpe, repeated_windows, simhash, surrogates, toxicity, training_order, vector_join, web_archive,
+    decontamination, language, pair_bpe, periodic_runs, repeated_windows, simhash, spelling, surrogates, toxicity, training_order, vector_join,
+    web_archive,
 )
 from padron.session import checkpoint_root, work_path
 
@@ -130,3 +131,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     component_id``."""
     found = simhash.near_duplicate_groups(table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), simhash.as_hex(F.col("print")).alias("fingerprint"), F.col("group").alias("component_id"))
+
+
+def spelling_variants_of_texts(docs: DataFrame) -> DataFrame:
+    """The words of all texts with their more frequent spellings: ``word, form, root, n, n_near, form_n``."""
+    return spelling.spelling_variants(spelling.word_counts(F.col("text"), docs))
+
+
+def periodic_runs_of_texts(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: ``doc_id, n_runs``, the longest run's ``start, length, period,
+    exponent_milli`` (how often its period fits in, in thousandths), and digests of all runs and of the
+    text without repeats."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("x"))
+    found = found.select("doc_id", "x.runs", "x.kept", periodic_runs.longest_run(F.col("x.runs")).alias("longest"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
