@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm import (
-    decontamination, language, pair_bpe, periodic_runs, repeated_windows, simhash, spelling, surrogates, toxicity, training_order, vector_join,
-    web_archive,
+    decontamination, language, main_text, pair_bpe, periodic_runs, repeated_windows, simhash, spelling, surrogates, toxicity, training_order,
+    vector_join, web_archive,
 )
 from padron.session import checkpoint_root, work_path
 
@@ -150,3 +150,10 @@ def periodic_runs_of_texts(docs: DataFrame) -> DataFrame:
         F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
     )
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page: ``page_id, url, text, n_chars``."""
+    pages = table(spark, folder, "pages")
+    found = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.learn_labeller(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
