@@ -2,26 +2,26 @@
 
 Words that differ by one inserted, deleted or replaced letter are found in a trie that lies in tables. Its
 states are (word, position, node, edits): how far a word has been read, the node that the letters so far
-lead to, and whether one of them was changed. All words start at the root. At each level the words that
-stand at a node unchanged give its edges, and a join with these moves every state one edge on: a word
-along its own letters, and with one change along all others. A changed word that is read to its end at a
-node where another word ends has found a neighbour.
-
-Edges carry all letters up to the next node where words part or end. So there are as many levels as words
-part on the way to the deepest one, however long they are.
+lead to, and whether one of them was changed. At each level the words that stand at a node unchanged give
+its edges, and joins with these move every state one edge on: along its own letters, and from an unchanged
+one with one change along all others. A changed word that is read to its end at a node where another word
+ends has found a neighbour.
+
+Near the root nearly all changes lead somewhere, and deep down few do. So a word is changed in its second half
+only, and all words are read backwards as well. Edges carry all letters up to the next node where words part
+or end, so there are as many levels as words part on the way to the deepest one, however long they are.
 """
 
 from __future__ import annotations
 
 import os.path
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.operators.joins import balanced_join, find_hot_keys
-from padron.session import checkpoint_root
+from padron.session import checkpoint_root, work_path
 
 # A run of Latin letters, and the capitals that are made small.
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -31,6 +31,7 @@ MIN_LETTERS, MIN_COUNT = 5, 3
 FORM_FACTOR = 2
 # States of one node that a task moves on. Near the root each meets an edge per letter of the alphabet.
 STATES_PER_TASK = 100_000
+STATES = "word string, position int, node string, edits int, is_word boolean"
 
 
 def word_counts(texts: Column, docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -56,8 +57,8 @@ def _part(text: Column | str, start: Column, length: Column | int) -> Column:
 
 def _edges(unchanged: DataFrame) -> DataFrame:
     """Edges from the nodes where words stand: ``start`` (the node and the edge's first letter), ``source``,
-    ``label`` (all its letters), ``target``, ``is_word`` and ``second``, the letters that come after the
-    first, '' if a word ends there."""
+    ``label`` (all its letters), ``target``, ``is_word``, ``second``, the letters that come after the first,
+    '' if a word ends there, and ``alone``, whether it leads to a single word."""
     depth = F.length("node")
     going_on = unchanged.where(F.length("word") > depth)
     groups = going_on.groupBy(F.col("node").alias("source"), _part("word", depth, 1).alias("first")).agg(
@@ -66,57 +67,70 @@ def _edges(unchanged: DataFrame) -> DataFrame:
     )
     target = groups.withColumn("target", _common_start("a", "b"))
     return target.select(
-        F.concat("source", "first").alias("start"), "source", "first", "second", "target",
+        F.concat("source", "first").alias("start"), "source", "first", "second", "target", (F.col("a") == F.col("b")).alias("alone"),
         _part("target", F.length("source"), F.length("target")).alias("label"), (F.col("a") == F.col("target")).alias("is_word"),
     )
 
 
-def _moved(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """All states one edge on."""
+def _straight(states: DataFrame, edges: DataFrame) -> DataFrame:
+    """States one edge on along their own letters."""
+    at, length = F.col("position"), F.length("label")
+    going_on = states.where(F.length("word") > at).select("word", "position", "edits", F.concat("node", _part("word", at, 1)).alias("next"))
+    hot = find_hot_keys(going_on, ["next"])["next"]
+    moved = balanced_join(going_on, edges, "next", "start", hot=hot).where(F.col("label") == _part("word", at, length))
+    # Below a node that leads to itself alone, an unchanged word can't meet another.
+    moved = moved.where((F.col("edits") == 1) | ~F.col("alone"))
+    return moved.select("word", (at + length).alias("position"), F.col("target").alias("node"), "edits", "is_word")
+
+
+def _changed(unchanged: DataFrame, edges: DataFrame) -> DataFrame:
+    """States one edge on with a letter replaced, inserted or left out.
+
+    The change is made at the first letter where two words differ, so each pair is found in one way.
+    """
     word, at, label = F.col("word"), F.col("position"), F.col("label")
     length, more = F.length("label"), F.length("label") - 1
     left = F.length("word") > at
 
-    def move(possible: Column, position: Column, edits: int) -> Column:
-        return F.when(possible, F.struct(position.alias("position"), F.lit(edits).alias("edits")))
-
     def follows(start: Column) -> Column:
         return F.array_contains("second", _part(word, start, 1)) & (_part(label, F.lit(1), more) == _part(word, start, more))
 
-    # A change is made at the first letter where two words differ, so each pair is found in one way.
-    own = F.col("first") == _part(word, at, 1)
-    moves = F.array(
-        move(own, at + length, 0),
-        move(~own & left & follows(at + 1), at + length, 1),
-        move(~own & follows(at), at + more, 1),
-        move(~own & left & (label == _part(word, at + 1, length)), at + 1 + length, 1),
+    positions = F.array(
+        F.when(left & follows(at + 1), at + length),
+        F.when(follows(at), at + more),
+        F.when(left & (label == _part(word, at + 1, length)), at + 1 + length),
     )
-    unchanged = states.where("edits = 0").select("word", "position", "node")
-    hot = find_hot_keys(unchanged, ["node"], rows_per_task=STATES_PER_TASK)["node"]
-    first = balanced_join(unchanged, edges, "node", "source", hot=hot)
-    first = first.select("word", "target", "is_word", F.explode(F.array_compact(moves)).alias("m")).select("word", "m.position", "target", "m.edits", "is_word")
-
-    changed = states.where("edits = 1").select("word", "position", F.concat("node", _part(word, at, 1)).alias("next"))
-    hot = find_hot_keys(changed, ["next"])["next"]
-    second = balanced_join(changed, edges, "next", "start", hot=hot).where(label == _part(word, at, length))
-    second = second.select("word", (at + length).alias("position"), "target", F.lit(1).alias("edits"), "is_word")
-    return first.unionByName(second).withColumnRenamed("target", "node")
+    # The mark in front of each word counts as a letter.
+    halfway = unchanged.where(2 * at >= F.length("word")).select("word", "position", "node")
+    hot = find_hot_keys(halfway, ["node"], rows_per_task=STATES_PER_TASK)["node"]
+    joined = balanced_join(halfway, edges, "node", "source", hot=hot).where(F.col("first") != _part(word, at, 1))
+    moved = joined.select("word", F.explode(F.array_compact(positions)).alias("position"), F.col("target").alias("node"), F.lit(1).alias("edits"), "is_word")
+    return moved.where((F.length("word") > F.col("position")) | F.col("is_word"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all pairs of different words with one letter inserted, deleted or replaced, in both
     directions. ``words`` has each word once, and neither NULL nor ''."""
-    checkpoint_root(words.sparkSession)
-    states = words.select("word", F.lit(0).alias("position"), F.lit("").alias("node"), F.lit(0).alias("edits"), F.lit(False).alias("is_word"))
-    read = F.length("word") == F.col("position")
-    found = []
+    spark, path = words.sparkSession, work_path(words.sparkSession, "spelling-levels")
+    # Each word is read forwards and backwards, with a mark in front that keeps both apart.
+    marked = words.select(F.explode(F.array(F.concat(F.lit(">"), "word"), F.concat(F.lit("<"), F.reverse("word")))).alias("word"))
+    shortest = words.agg(F.min(F.length("word"))).first()[0] or 1
+    states = marked.select("word", F.lit(1 + shortest // 2).alias("position")).withColumn("node", F.substring("word", F.lit(1), F.col("position")))
+    states, level = states.select("word", "position", "node", F.lit(0).alias("edits"), F.lit(False).alias("is_word")), 0
+    schema, read = f"{STATES}, level int", F.length("word") == F.col("position")
     while not states.isEmpty():
-        moved = _moved(states, _edges(states.where("edits = 0"))).where(~read | (F.col("edits") == 0) | F.col("is_word")).checkpoint()
-        # A word that ends one letter before another is its neighbour too.
-        shorter = (F.col("edits") == 0) & (F.length("word") == F.col("position") + 1)
-        found.append(moved.where(F.col("is_word") & (shorter | (F.col("edits") == 1) & read)).select("word", F.col("node").alias("near")))
-        states = moved.where(~read | (F.col("edits") == 0))
-    return reduce(DataFrame.unionAll, found) if found else words.select("word", F.col("word").alias("near"))
+        unchanged = states.where("edits = 0")
+        edges = _edges(unchanged)
+        _straight(states, edges).unionByName(_changed(unchanged, edges)).write.parquet(f"{path}/level={level}")
+        moved = spark.read.schema(STATES).parquet(f"{path}/level={level}")
+        states, level = moved.where(~read | (F.col("edits") == 0)), level + 1
+    if not level:
+        return words.select("word", F.col("word").alias("near"))
+    # A word that ends one letter before another is its neighbour too.
+    shorter = (F.col("edits") == 0) & (F.length("word") == F.col("position") + 1)
+    found = spark.read.schema(schema).parquet(path).where(F.col("is_word") & (shorter | (F.col("edits") == 1) & read))
+    own = lambda c: F.when(F.col(c).startswith(">"), F.substring(c, F.lit(2), F.length(c))).otherwise(F.reverse(F.substring(c, F.lit(2), F.length(c))))
+    return found.select(own("word").alias("word"), own("node").alias("near")).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
