@@ -4,8 +4,8 @@ Words that differ by one inserted, deleted or replaced letter are found in a tri
 states are (word, position, node, edits): how far a word has been read, the node that the letters so far
 lead to, and whether one of them was changed. At each level the words that stand at a node unchanged give
 its edges, and joins with these move every state one edge on: along its own letters, and from an unchanged
-one with one change along all others. A changed word that is read to its end at a node where another word
-ends has found a neighbour.
+one with a letter left out or replaced along others. A changed word that is read to its end at a node where
+another word ends has found a neighbour.
 
 Near the root nearly all changes lead somewhere, and deep down few do. So a word is changed in its second half
 only, and all words are read backwards as well. Edges carry all letters up to the next node where words part
@@ -84,28 +84,23 @@ def _straight(states: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _changed(unchanged: DataFrame, edges: DataFrame) -> DataFrame:
-    """States one edge on with a letter replaced, inserted or left out.
+    """States one edge on with a letter left out or replaced by a later one of the alphabet.
 
-    The change is made at the first letter where two words differ, so each pair is found in one way.
+    The other changes are these seen from the neighbour. A change is made at the first letter where two
+    words differ, so each pair is found in one way.
     """
     word, at, label = F.col("word"), F.col("position"), F.col("label")
-    length, more = F.length("label"), F.length("label") - 1
-    left = F.length("word") > at
-
-    def follows(start: Column) -> Column:
-        return F.array_contains("second", _part(word, start, 1)) & (_part(label, F.lit(1), more) == _part(word, start, more))
-
-    positions = F.array(
-        F.when(left & follows(at + 1), at + length),
-        F.when(follows(at), at + more),
-        F.when(left & (label == _part(word, at + 1, length)), at + 1 + length),
-    )
+    length, more, letter = F.length("label"), F.length("label") - 1, _part("word", F.col("position"), 1)
+    after = _part(word, at + 1, 1)
+    left_out = (F.col("first") == after) & (label == _part(word, at + 1, length))
+    replaced = (F.col("first") > letter) & F.array_contains("second", after) & (_part(label, F.lit(1), more) == _part(word, at + 1, more))
     # The mark in front of each word counts as a letter.
-    halfway = unchanged.where(2 * at >= F.length("word")).select("word", "position", "node")
+    halfway = unchanged.where((2 * at >= F.length("word")) & (F.length("word") > at)).select("word", "position", "node")
     hot = find_hot_keys(halfway, ["node"], rows_per_task=STATES_PER_TASK)["node"]
-    joined = balanced_join(halfway, edges, "node", "source", hot=hot).where(F.col("first") != _part(word, at, 1))
-    moved = joined.select("word", F.explode(F.array_compact(positions)).alias("position"), F.col("target").alias("node"), F.lit(1).alias("edits"), "is_word")
-    return moved.where((F.length("word") > F.col("position")) | F.col("is_word"))
+    joined = balanced_join(halfway, edges, "node", "source", hot=hot).where((F.col("first") != letter) & (left_out | replaced))
+    positions = F.explode(F.array(F.when(left_out, at + 1 + length), F.when(replaced, at + length)))
+    moved = joined.select("word", positions.alias("position"), F.col("target").alias("node"), F.lit(1).alias("edits"), "is_word")
+    return moved.where(F.col("position").isNotNull() & ((F.length("word") > F.col("position")) | F.col("is_word")))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -130,7 +125,8 @@ def near_words(words: DataFrame) -> DataFrame:
     shorter = (F.col("edits") == 0) & (F.length("word") == F.col("position") + 1)
     found = spark.read.schema(schema).parquet(path).where(F.col("is_word") & (shorter | (F.col("edits") == 1) & read))
     own = lambda c: F.when(F.col(c).startswith(">"), F.substring(c, F.lit(2), F.length(c))).otherwise(F.reverse(F.substring(c, F.lit(2), F.length(c))))
-    return found.select(own("word").alias("word"), own("node").alias("near")).distinct()
+    pair = F.array(own("word"), own("node"))
+    return found.select(F.explode(F.array(pair, F.reverse(pair))).alias("pair")).select(F.col("pair")[0].alias("word"), F.col("pair")[1].alias("near")).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
