@@ -6,6 +6,7 @@ Each function takes a session and the folder and returns a DataFrame over whole
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from padron.llm import (
 )
 from padron.session import checkpoint_root, work_path
 
-# Keys of surrogates and of the training order, for tables without secrets of their own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
+# Who knows this key can recompute surrogates. Without one of your own, each process draws a new one, so
+# surrogates of different runs don't match.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+# The training order is no secret, and a stopped run needs the same one again.
 ORDER_KEY = "epoch-1"
 
 # Rows go to Python workers in batches of at most so many bytes, however long their texts are.
