@@ -7,6 +7,7 @@ the block and not the longest text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ import pyarrow as pa
 GROUP_BYTES = 1_000_000
 # Positions hashed at once; it only bounds temporary arrays.
 BLOCK = 1 << 18
+# Longer spans of bytes are hashed by BLAKE2, as some patterned texts of 1,024 letters and more have equal
+# Rabin-Karp hashes modulo 2**64, whatever the base.
+ROLLING_BYTES = 64
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
@@ -97,8 +101,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
     """Rabin-Karp hashes of ``values[start:end]`` modulo 2**64, from prefix sums.
 
-    ``starts`` and ``ends`` ascend. With ``codes``, ``codes[value]`` stands for each value. A span's
-    hash depends on its content alone: prefix sums are weighted by powers of an odd base, and the
+    ``starts`` and ``ends`` ascend. With ``codes``, the values are bytes, ``codes[value]`` stands for each,
+    and spans of over ``ROLLING_BYTES`` are hashed by BLAKE2. A span's hash depends on its content alone: prefix sums are weighted by powers of an odd base, and the
     power of the span's start is divided out by the inverse base.
     """
     base = 0x9E3779B97F4A7C15
@@ -115,7 +119,13 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, cod
         s = starts[i:j] - low
         out[i:j] = (sums[ends[i:j] - low] - sums[s]) * _powers(inverse, high - low + 1)[s]
         i = j
-    return mix(out)
+    out = mix(out)
+    if codes is not None and len(long := np.flatnonzero(ends - starts > ROLLING_BYTES)):
+        same = np.unique(codes, return_inverse=True)[1].astype(np.uint8)
+        for k in long.tolist():
+            content = same[values[starts[k] : ends[k]]].tobytes()
+            out[k] = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little")
+    return out
 
 
 def words_of(group: TextGroup, is_word: np.ndarray, codes: np.ndarray) -> Words:
