@@ -24,8 +24,10 @@ from padron.session import checkpoint_root
 
 # Payloads of at least this many bytes are stored once; later captures of them are revisits.
 MIN_REVISIT_BYTES = 0
-# Captures in one archive file at most, so that a task can hold a file.
-CAPTURES_PER_FILE = 20_000
+# Bytes in one archive file before compression, so that a task can hold a file; a larger capture is alone.
+FILE_BYTES = 500_000_000
+# Larger captures get files of their own, or a few of them would make all files short.
+LARGE_BYTES = 100_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
 
@@ -57,7 +59,8 @@ def write_captures(
     The payload is the page's text in UTF-8, empty if it is null. Of pages with equal payloads of at
     least ``min_revisit_bytes``, the one with the smallest id is a response and the others revisit
     it. Line ends in addresses are percent-encoded and a null address is empty. A page without an id
-    has no record name and is left out; pages with one id have the same record names.
+    has no record name and is left out; pages with one id have the same record names. No file holds
+    more than ``FILE_BYTES`` before compression, unless a single capture does.
     """
     checkpoint_root(pages.sparkSession)
     body = F.coalesce(F.col(html), F.lit(""))
@@ -93,12 +96,18 @@ def write_captures(
             F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit(CRLF)),
         ),
     ]
-    (
-        own.join(repeated, "digest", "left")
-        .select(F.concat_ws(CRLF + CRLF, *records))
-        .write.option("lineSep", CRLF + CRLF).option("compression", "gzip").option("maxRecordsPerFile", CAPTURES_PER_FILE)
-        .text(path)
-    )
+    # A capture has its payload once, its address in four places, and about 1,500 bytes of header lines.
+    length = F.octet_length("body") + 4 * F.octet_length("uri") + 2000
+    large = length > LARGE_BYTES
+    longest = own.agg(F.max(F.when(~large, length)), F.max(F.when(large, length))).first()
+    captures = own.join(repeated, "digest", "left")
+    for mode, of_size, most in [("error", ~large, longest[0] or 1), ("append", large, longest[1])]:
+        if most:
+            (
+                captures.where(of_size).select(F.concat_ws(CRLF + CRLF, *records))
+                .write.mode(mode).option("lineSep", CRLF + CRLF).option("compression", "gzip")
+                .option("maxRecordsPerFile", max(FILE_BYTES // most, 1)).text(path)
+            )
 
 
 def _fields(lines: bytes) -> dict[str, str]:
