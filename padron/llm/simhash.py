@@ -94,8 +94,11 @@ def _signed(value: int) -> int:
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``RADIUS`` bits of each other.
 
-    ``prints`` has one row per distinct fingerprint: ``node`` and ``print``.
+    ``prints`` has one row per distinct fingerprint: ``node`` and ``print``. Each print is looked up with up
+    to one bit flipped, so two that differ in more than two bits never meet.
     """
+    if RADIUS > 2:
+        raise ValueError(f"fingerprints are linked at 2 differing bits at most, not {RADIUS}")
     tables = covering_masks()
     masks = F.array(*[F.lit(_signed(sum(1 << i for i in range(BITS)) - sum(1 << i for i in out))) for out in tables])
     flips = F.array(*[F.array(*[F.lit(x) for x in (0, *(_signed(1 << i) for i in out))]) for out in tables])

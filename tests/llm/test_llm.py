@@ -4,6 +4,7 @@ All texts, addresses, numbers and names in here are made up for the tests.
 """
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from padron.llm import (
-    decontamination, jobs, language, pair_bpe, repeated_windows, simhash, surrogates, toxicity, training_order, vector_join, web_archive,
+    decontamination, jobs, language, pair_bpe, repeated_windows, simhash, surrogates, toxicity, training_order, vector_join, web_archive, words,
 )
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -70,6 +71,29 @@ def test_repeated_passages(docs, nothing, monkeypatch):
     assert repeated_windows.without_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_sorted_by_spark(docs, monkeypatch):
+    want = {(r.id, r.kept) for r in repeated_windows.without_repeated_passages(docs).collect()}
+    monkeypatch.setattr(repeated_windows, "TEXT_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(repeated_windows, "MAX_PARTS", 3)
+    monkeypatch.setattr(repeated_windows, "WINDOWS_PACKED", 10)
+    assert {(r.id, r.kept) for r in repeated_windows.without_repeated_passages(docs).collect()} == want
+
+
+def test_patterned_words_differ(spark):
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    own, swapped = f"{prose(12)} {word}", f"{prose(12)} {other}"
+    table = spark.createDataFrame([(1, own), (2, swapped), (3, own)], "doc_id int, text string")
+    assert {r.id: r.kept for r in repeated_windows.without_repeated_passages(table).collect()} == {1: own, 2: swapped, 3: ""}
+    items = table.where("doc_id = 1").select(F.col("doc_id").alias("item_id"), F.upper("text").alias("text"))
+    found = table.select("doc_id", decontamination.contamination(F.col("text"), items).alias("c"))
+    assert {r.doc_id: r.c.n_hit for r in found.collect()} == {1: 13, 2: 0, 3: 13}
+    hashes = [words.words_of(next(words.text_groups(pa.array([t]))), repeated_windows.IS_WORD, training_order.CODES).hashes[0] for t in (word, other)]
+    assert hashes[0] != hashes[1]
+
+
 def test_benchmark_passages(spark, docs, nothing):
     texts = _texts()
     items = [(1, " ".join(texts[4].split()[8:30])), (2, "two words"), (2, "two words"), (3, None), (4, "..."), (None, "one"), (5, texts[0].upper())]
@@ -169,6 +193,16 @@ def test_web_archive_round_trip(spark):
     web_archive.write_captures(pages.limit(0), path + "-none")
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "FILE_BYTES", 500_000)
+    pages = spark.range(12).selectExpr("id AS page_id", "'http://a.example/' AS url", "repeat(string(id), if(id < 6, 200000, 10)) AS html")
+    path = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    web_archive.write_captures(pages.coalesce(1), path)
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    assert len(files) == 4 and all(len(gzip.decompress(f.content)) <= 500_000 for f in files)
+    assert web_archive.assemble_captures(web_archive.read_records(spark, path)).count() == 12
+
+
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK_ROWS", 40)
     draw = np.random.default_rng(3)
@@ -272,6 +306,45 @@ def test_names_in_any_form():
     assert not re.search(r"(?i)smith|brien|berg|ann|lee|\b[jk]\b", new)
 
 
+def test_names_without_titles():
+    """People and numbers are made up; all full names with a common given name are found, other names if introduced."""
+    known = ["Alice Brown", "Thomas K. Weller", "José García-López", "Ingrid O'Neil", "Анна Белова", "Mohammed Al Rashid"]
+    rare = ["Zelmira Quant", "Tovik Brandel"]
+    places = ["{} signed the form.", "We met {} in the hall", "The report (by {}) is late."]
+    introduced = ["Hello, my name is {}.", "Me llamo {}, mucho gusto", "Full name: {}\nAge: 40", "Ask Dr. {} about it", "See Prof {} today"]
+    texts = [(p.format(n), n) for n in known for p in places + introduced] + [(p.format(n), n) for n in rare for p in introduced]
+    missed = [(t, n) for t, n in texts if any(part in surrogates.replace_values(t, "key", {})[0] for part in re.findall(r"\w{3,}", n))]
+    assert not missed
+    plain = [
+        "The Apache License and the General Public License differ.", "In New York, Paris and San Diego it rained on Monday Morning.",
+        "At 12:30:45 on 01.02.2024 13:20 std::vector a::b was built, version 10-20-30.", "My name is not given here. Alice left.",
+    ]
+    assert [surrogates.replace_values(t, "key", {}) for t in plain] == [(t, 0) for t in plain]
+    new, n = surrogates.replace_values("My name is Alice Brown. ALICE and Brown; Mrs Alice Brown", "key", {})
+    given, surname = re.match(r"My name is (\w+ina) (\w+)\.", new).groups()
+    assert n == 6 and new == f"My name is {given} {surname}. {given.upper()} and {surname}; Mrs {given} {surname}"
+
+
+@pytest.mark.parametrize(("value", "form"), [
+    ("020 7946 0958", r"\d{3} \d{4} \d{4}"), ("01 23 45 67 89", r"\d\d( \d\d){4}"), ("123-45-6789", r"\d{3}-\d\d-\d{4}"),
+    ("2001:db8::ff00:42:8329", r"[\da-f:]+"), ("GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d"),
+    ("DE89370400440532013000", r"DE\d{20}"),
+])
+def test_numbers_keep_their_form(value, form):
+    """The numbers are made up or published as examples."""
+    new, n = surrogates.replace_values(f"It is {value}, again {value}.", "key", {})
+    a, b = re.fullmatch(r"It is (.*), again (.*)\.", new).groups()
+    assert n == 2 and a == b != value and re.fullmatch(form, a)
+    if value[:2] in ("GB", "DE"):
+        assert surrogates._account_check(a.replace(" ", "")) == 1
+
+
+def test_no_surrogate_is_a_value_of_another_type(spark):
+    initial = surrogates.surrogate("key", "name-initial", "a")
+    values = spark.createDataFrame([("name-initial", "a"), ("name-surname", initial)], "kind string, value string")
+    assert [(r.kind, r.value) for r in surrogates.drawn_again(values, "key").where("kind = 'name-initial'").collect()] == [("name-initial", "a")]
+
+
 def test_short_values_find_surrogates(spark):
     texts = spark.createDataFrame([(f"token: {i}",) for i in range(10)], "text string")
     found = [r.text for r in surrogates.with_surrogates(texts, "key").collect()]
@@ -282,8 +355,18 @@ def test_short_values_find_surrogates(spark):
 
 def test_pipeline_filters_and_encodes(spark, sf001):
     docs = jobs.table(spark, sf001, "documents")
-    out = corpus_pipeline.run(spark, sf001)
+    out = corpus_pipeline.run(spark, sf001).checkpoint()
     ids = {r.doc_id for r in out.collect()}
     assert 0 < len(ids) < docs.count()
     groups = {r.id: r["group"] for r in simhash.near_duplicate_groups(docs.where(F.col("doc_id").isin(list(ids)))).collect()}
     assert all(i == g for i, g in groups.items())
+
+
+def test_pipeline_cuts_passages_of_clean_documents(spark, tmp_path):
+    item, clean = " ".join(WORDS), prose(900)
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{clean} {item}, {clean}", f"{item} {prose(30)}", clean, None, ""]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id int, text string, n_chars bigint")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.remove_benchmark_passages(spark, docs, str(tmp_path)).collect()}
+    cut = f"{clean} , {clean}"
+    assert found == {0: (cut, len(cut)), 2: (clean, len(clean)), 3: (None, 0), 4: ("", 0)}
