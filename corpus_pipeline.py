@@ -31,10 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(later, F.col("doc_id") == F.col("later"), "left_anti")
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than one word in twenty lies in a benchmark passage."""
+def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents of which less than one word in twenty lies in a benchmark passage, without these
+    passages. All other texts, null and empty ones too, stay as they are."""
     found = decontamination.contamination(F.col("text"), jobs.table(spark, folder, "benchmark"))
-    return docs.where(~found["contaminated"])
+    clean = docs.withColumn("_found", found).where("not _found.contaminated")
+    cut = clean.withColumn("text", decontamination.cut_passages(F.col("text"), F.col("_found.spans")))
+    length = F.when(F.col("_found.n_hit") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", length).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +59,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
-    ("benchmark passages", drop_contaminated),
+    ("benchmark passages", remove_benchmark_passages),
     ("personal data", replace_personal_data),
     ("token ids", encode),
 ]

@@ -7,6 +7,7 @@ not see each other's tables; the library functions it calls take the names and p
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +160,9 @@ def table_rewrite_recovery_from(spark: SparkSession, folder: str) -> DataFrame:
     table = _vehicle_table(spark, folder)
     try:
         catalog.retype_column(spark, table, "matricula", "INT")
-    except Exception:
+    except PySparkException as error:
+        if "cannot convert matricula value" not in str(error):
+            raise
         return spark.table(table)
     raise RuntimeError("plates converted to INT: the strict conversion should have failed")
 
