@@ -69,9 +69,9 @@ FULL_NAME = rf"(?P<name>{INITIALS}{NAME}(?:[ -]{INITIALS}{NAME}){{0,2}})"
 TITLED_NAME = re.compile(rf"\b(?:{'|'.join(f'(?P<{kind}>{"|".join(titles.split())})' for kind, titles in TITLES.items())})\b\.? {FULL_NAME}")
 INTRODUCED_NAME = re.compile(rf"(?i:\b(?:{'|'.join(INTRODUCTIONS)})){FULL_NAME}")
 # Two capitalised words, or one and an initial; the first may be a given name.
-CAPITALISED = re.compile(rf"{CAPITAL}[^\W\d_]+(?=[ -]{CAPITAL})")
+CAPITALISED = re.compile(rf"{CAPITAL[2:]}(?<!\w\w)[^\W\d_]+(?=[ -]{CAPITAL[2:]})")
 GIVEN_AND_SURNAME = re.compile(FULL_NAME)
-TITLED = [title + end for some in TITLES.values() for title in some.split() for end in (" ", ". ")]
+TITLED = re.compile(rf"(?:{'|'.join(title for some in TITLES.values() for title in some.split())})\.? ")
 # Only lines with one of these characters can hold the other types.
 ANCHOR = re.compile(r"[\d@=:]")
 TYPES = re.compile(
@@ -110,7 +110,7 @@ def _spelling(name: str) -> str:
 
 def _people(text: str) -> Iterator[tuple[tuple[int, int], list[str], str | None]]:
     """The place and words of full names, and what a title before them tells; titled names come first."""
-    for m in TITLED_NAME.finditer(text) if any(map(text.__contains__, TITLED)) else ():
+    for m in TITLED_NAME.finditer(text) if TITLED.search(text) else ():
         yield m.span("name"), re.findall(NAME, m["name"]), m.lastgroup if m.lastgroup != "name" else next(k for k in TITLES if m[k])
     if any(map(text.lower().__contains__, INTRODUCTIONS)):
         for m in INTRODUCED_NAME.finditer(text):
