@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from padron.llm import words as W
 
@@ -244,6 +245,43 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def _merged(spans: list[dict]) -> list[dict]:
+    """Spans that neither meet nor overlap, in order."""
+    out: list[dict] = []
+    for span in sorted(spans, key=lambda s: s["first"]):
+        if out and span["first"] <= out[-1]["last"]:
+            out[-1] = {"first": out[-1]["first"], "last": max(out[-1]["last"], span["last"])}
+        else:
+            out.append(span)
+    return out
+
+
+def without_passages(
+    docs: DataFrame, items: DataFrame, item_id: str = "item_id", item_text: str = "text", text: str = "text", count: str = "n_cut"
+) -> DataFrame:
+    """``docs`` without contaminated rows, and without the passages of ``items`` in the others' ``text``.
+
+    ``count`` names a further column for the number of words cut. What counts as contaminated is told by
+    ``contamination``. Texts without passages, null and empty ones too, stay as they are. Finding and
+    cutting share one Python worker, so a task holds the automata once.
+    """
+    indexes = list(passage_indexes(items, item_id, item_text))
+    schema = StructType([*docs.schema.fields, StructField(count, LongType())])
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text)
+            texts = batch.column(at)
+            found = [find_passages(index, texts) for index in indexes]
+            spans = [_merged([s for own in each for s in own]) for each in zip(*(f.field("spans").to_pylist() for f in found), strict=True)]
+            hit = np.array([sum(s["last"] - s["first"] for s in own) for own in spans], dtype=np.int64)
+            stay = pa.array((hit == 0) | (hit * ONE_WORD_IN < found[0].field("n_words").to_numpy()))
+            cut = _without(texts, pa.array(spans, found[0].field("spans").type)) if hit.any() else texts
+            yield batch.set_column(at, text, cut.cast(texts.type)).append_column(count, pa.array(hit)).filter(stay)
+
+    return docs.mapInArrow(clean, schema)
+
+
 def cut_passages(text: Column, spans: Column) -> Column:
     """``text`` without the words in ``spans`` and what stands between them; null stays null."""
 
