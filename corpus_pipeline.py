@@ -34,11 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than one word in twenty lies in a benchmark passage, without these
     passages. All other texts, null and empty ones too, stay as they are."""
-    found = decontamination.contamination(F.col("text"), jobs.table(spark, folder, "benchmark"))
-    clean = docs.withColumn("_found", found).where("not _found.contaminated")
-    cut = clean.withColumn("text", decontamination.cut_passages(F.col("text"), F.col("_found.spans")))
-    length = F.when(F.col("_found.n_hit") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length).select(*docs.columns)
+    clean = decontamination.without_passages(docs, jobs.table(spark, folder, "benchmark"), count="_cut")
+    length = F.when(F.col("_cut") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", length).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
