@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.plans import addresses, changes, columns, counts, events, export, family, groups, history, ingest, names, people, places
-from padron.plans import profile, quality, ranks, refresh, stored
+from padron.plans import addresses, changes, columns, counts, events, export, family, groups, history, ingest, names, overview, people
+from padron.plans import places, profile, quality, ranks, refresh, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,4 +70,7 @@ JOBS: dict[str, Job] = {
     "top_owners": ranks.top_owners_from,
     "register_changes": changes.register_changes_from,
     "ownership_profile_preview": profile.ownership_profile_preview_from,
+    "people_overview": overview.people_overview_from,
+    "anonymous_people_release": overview.anonymous_people_release_from,
+    "ownership_trend": overview.ownership_trend_from,
 }
