@@ -8,7 +8,9 @@ has in that order, would set the match back to nothing, so numpy finds them firs
 stretches between them are streamed.
 
 The text table is only scanned: no row moves between tasks. The items are split into groups of
-bounded size, one automaton each.
+bounded size, one automaton each. A pass over the texts searches a few automata; if there are more, the
+texts are stored with what was found so far, and the next pass goes on from there. So neither the driver
+nor a task ever holds all items.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from padron.llm import words as W
+from padron.session import work_path
 
 # Words of an item that count as a passage when they follow each other in a text; a shorter item is
 # one passage.
@@ -30,12 +33,16 @@ WINDOW = 13
 ONE_WORD_IN = 20
 # Text of the items that one automaton holds; it takes about 100 times as much memory.
 ITEM_BYTES_PER_AUTOMATON = 500_000
+# Automata that one pass over the texts searches, and each task holds.
+AUTOMATA_PER_PASS = 4
 
 IS_WORD = W.byte_class(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]), inverse=True)
 IS_WORD[65:91] = True
 CODES = W.byte_codes(fold_case=True)
 
 SPANS = "struct<n_words: bigint, spans: array<struct<first: int, last: int>>, items: array<string>>"
+# What earlier passes over the texts have found.
+EARLIER = "struct<spans: array<struct<first: int, last: int>>, items: array<string>>"
 
 
 class PassageIndex:
@@ -203,8 +210,33 @@ def _finder(index: PassageIndex):
     return passages
 
 
-def contamination(text: Column, items: DataFrame, item_id: str = "item_id", item_text: str = "text") -> Column:
-    """A struct column telling how much of ``text`` lies in passages of ``items``.
+def _found(text: Column, indexes: list[PassageIndex], earlier: Column) -> tuple[Column, Column, Column]:
+    """A text's number of words, and the spans and items that ``earlier`` has or ``indexes`` find."""
+    found = [_finder(index)(text) for index in indexes]
+    spans, items = (F.flatten(F.array(earlier[c], *[f[c] for f in found])) for c in ("spans", "items"))
+    return found[0]["n_words"], F.array_sort(spans), F.array_sort(F.array_distinct(items))
+
+
+def _search_all_but_last(
+    docs: DataFrame, items: DataFrame, item_id: str, item_text: str, text: str, earlier: str
+) -> tuple[DataFrame, list[PassageIndex]]:
+    """``docs`` with what all passes but the last find, in a column ``earlier``, and the last one's automata."""
+    docs = docs.withColumn(earlier, F.struct(F.array().alias("spans"), F.array().alias("items")).cast(EARLIER))
+    indexes: list[PassageIndex] = []
+    for index in passage_indexes(items, item_id, item_text):
+        if len(indexes) == AUTOMATA_PER_PASS:
+            _, spans, names = _found(F.col(text), indexes, F.col(earlier))
+            path = work_path(docs.sparkSession, "passages")
+            docs.withColumn(earlier, F.struct(spans.alias("spans"), names.alias("items"))).write.parquet(path)
+            docs, indexes = docs.sparkSession.read.parquet(path), []
+        indexes.append(index)
+    return docs, indexes
+
+
+def with_contamination(
+    docs: DataFrame, items: DataFrame, item_id: str = "item_id", item_text: str = "text", text: str = "text", name: str = "contamination"
+) -> DataFrame:
+    """``docs`` with a struct column ``name`` telling how much of ``text`` lies in passages of ``items``.
 
     Fields: ``n_words``; ``n_hit``, words inside a passage; ``spans``, the word positions of the
     passages (``first`` to before ``last``); ``items``, the ids of items with a passage, as sorted
@@ -212,9 +244,8 @@ def contamination(text: Column, items: DataFrame, item_id: str = "item_id", item
     text has no words and is clean. Items without text or words are left out; repeated items are
     found alike, and those without an id too, but ``items`` doesn't list them.
     """
-    found = [_finder(index)(text) for index in passage_indexes(items, item_id, item_text)]
-    spans = F.array_sort(F.flatten(F.array(*[f["spans"] for f in found])))
-    names = F.array_sort(F.array_distinct(F.flatten(F.array(*[f["items"] for f in found]))))
+    docs, indexes = _search_all_but_last(docs, items, item_id, item_text, text, name)
+    n_words, spans, names = _found(F.col(text), indexes, F.col(name))
     start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("hit"))
     hit = F.aggregate(
         spans, start,
@@ -223,11 +254,9 @@ def contamination(text: Column, items: DataFrame, item_id: str = "item_id", item
             (so_far["hit"] + F.greatest(F.lit(0), x["last"] - F.greatest(so_far["end"], x["first"]))).alias("hit"),
         ),
     )["hit"]
-    n_words = found[0]["n_words"]
-    return F.struct(
-        n_words.alias("n_words"), hit.alias("n_hit"), spans.alias("spans"), names.alias("items"),
-        ((hit > 0) & (hit * ONE_WORD_IN >= n_words)).alias("contaminated"),
-    )
+    contaminated = (hit > 0) & (hit * ONE_WORD_IN >= n_words)
+    found = F.struct(n_words.alias("n_words"), hit.alias("n_hit"), spans.alias("spans"), names.alias("items"), contaminated.alias("contaminated"))
+    return docs.withColumn(name, found)
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -262,22 +291,25 @@ def without_passages(
     """``docs`` without contaminated rows, and without the passages of ``items`` in the others' ``text``.
 
     ``count`` names a further column for the number of words cut. What counts as contaminated is told by
-    ``contamination``. Texts without passages, null and empty ones too, stay as they are. Finding and
+    ``with_contamination``. Texts without passages, null and empty ones too, stay as they are. Finding and
     cutting share one Python worker, so a task holds the automata once.
     """
-    indexes = list(passage_indexes(items, item_id, item_text))
     schema = StructType([*docs.schema.fields, StructField(count, LongType())])
+    docs, indexes = _search_all_but_last(docs, items, item_id, item_text, text, "_earlier")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)
             texts = batch.column(at)
             found = [find_passages(index, texts) for index in indexes]
-            spans = [_merged([s for own in each for s in own]) for each in zip(*(f.field("spans").to_pylist() for f in found), strict=True)]
+            earlier = batch.column("_earlier").field("spans")
+            all_spans = zip(*(s.to_pylist() for s in (earlier, *(f.field("spans") for f in found))), strict=True)
+            spans = [_merged([s for own in each for s in own]) for each in all_spans]
             hit = np.array([sum(s["last"] - s["first"] for s in own) for own in spans], dtype=np.int64)
             stay = pa.array((hit == 0) | (hit * ONE_WORD_IN < found[0].field("n_words").to_numpy()))
             cut = _without(texts, pa.array(spans, found[0].field("spans").type)) if hit.any() else texts
-            yield batch.set_column(at, text, cut.cast(texts.type)).append_column(count, pa.array(hit)).filter(stay)
+            batch = batch.set_column(at, text, cut.cast(texts.type)).drop_columns("_earlier")
+            yield batch.append_column(count, pa.array(hit)).filter(stay)
 
     return docs.mapInArrow(clean, schema)
 

@@ -121,8 +121,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text: ``doc_id, n_words, n_hit, n_items,
     items_sha256, contaminated``."""
-    docs = table(spark, folder, "documents")
-    found = docs.select("doc_id", decontamination.contamination(F.col("text"), table(spark, folder, "benchmark")).alias("x"))
+    checkpoint_root(spark)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.with_contamination(docs, table(spark, folder, "benchmark"), name="x")
     return found.select(
         "doc_id", "x.n_words", "x.n_hit", F.size("x.items").cast("bigint").alias("n_items"),
         decontamination.names_digest(F.col("x.items")).alias("items_sha256"), "x.contaminated",

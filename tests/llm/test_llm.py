@@ -88,13 +88,17 @@ def test_patterned_words_differ(spark):
     table = spark.createDataFrame([(1, own), (2, swapped), (3, own)], "doc_id int, text string")
     assert {r.id: r.kept for r in repeated_windows.without_repeated_passages(table).collect()} == {1: own, 2: swapped, 3: ""}
     items = table.where("doc_id = 1").select(F.col("doc_id").alias("item_id"), F.upper("text").alias("text"))
-    found = table.select("doc_id", decontamination.contamination(F.col("text"), items).alias("c"))
+    found = decontamination.with_contamination(table, items, name="c")
     assert {r.doc_id: r.c.n_hit for r in found.collect()} == {1: 13, 2: 0, 3: 13}
     hashes = [words.words_of(next(words.text_groups(pa.array([t]))), repeated_windows.IS_WORD, training_order.CODES).hashes[0] for t in (word, other)]
     assert hashes[0] != hashes[1]
 
 
-def test_benchmark_passages(spark, docs, nothing):
+@pytest.mark.parametrize("item_bytes", [500_000, 40])
+def test_benchmark_passages(spark, docs, nothing, monkeypatch, item_bytes):
+    """Also with so little text an automaton that several passes are needed."""
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_AUTOMATON", item_bytes)
+    monkeypatch.setattr(decontamination, "AUTOMATA_PER_PASS", 2)
     texts = _texts()
     items = [(1, " ".join(texts[4].split()[8:30])), (2, "two words"), (2, "two words"), (3, None), (4, "..."), (None, "one"), (5, texts[0].upper())]
     table = spark.createDataFrame(items, "item_id int, text string")
@@ -104,7 +108,7 @@ def test_benchmark_passages(spark, docs, nothing):
         own = split(text)
         for k in range(max(len(own) - 12, 1) if own else 0):
             windows.setdefault(tuple(own[k : k + 13]), set()).update([str(name)] if name else [])
-    for r in docs.select("text", decontamination.contamination(F.col("text"), table).alias("c")).collect():
+    for r in decontamination.with_contamination(docs, table, name="c").collect():
         own, hit, names = split(r.text), set(), set()
         for size in {len(w) for w in windows}:
             for k in range(len(own) - size + 1):
@@ -113,8 +117,13 @@ def test_benchmark_passages(spark, docs, nothing):
                     names |= windows[tuple(own[k : k + size])]
         assert (r.c.n_words, r.c.n_hit, r.c["items"]) == (len(own), len(hit), sorted(names))
         assert r.c.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(own))
-    none = docs.select(decontamination.contamination(F.col("text"), table.limit(0)).alias("c")).where("c.n_hit > 0")
+    none = decontamination.with_contamination(docs, table.limit(0), name="c").where("c.n_hit > 0")
     assert none.count() == 0
+    assert decontamination.with_contamination(nothing, table).count() == 0
+    found = decontamination.with_contamination(docs, table, name="c").where("not c.contaminated")
+    want = found.select("doc_id", "c.n_hit", decontamination.cut_passages(F.col("text"), F.col("c.spans")).alias("text"))
+    clean = decontamination.without_passages(docs, table, count="n_hit").select("doc_id", "n_hit", "text")
+    assert sorted(map(str, clean.collect())) == sorted(map(str, want.collect()))
     cut = spark.createDataFrame([("a b, c d",)], "t string").select(
         decontamination.cut_passages(F.col("t"), F.expr("array(struct(1 as first, 3 as last))")).alias("t"))
     assert cut.first().t == "a  d"
