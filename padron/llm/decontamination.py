@@ -10,7 +10,7 @@ stretches between them are streamed.
 The text table is only scanned: no row moves between tasks. The items are split into groups of
 bounded size, one automaton each. A pass over the texts searches a few automata; if there are more, the
 texts are stored with what was found so far, and the next pass goes on from there. So neither the driver
-nor a task ever holds all items.
+nor a task ever holds all items. ``without_passages`` alone searches all automata in one pass.
 """
 
 from __future__ import annotations
@@ -294,22 +294,19 @@ def without_passages(
     ``with_contamination``. Texts without passages, null and empty ones too, stay as they are. Finding and
     cutting share one Python worker, so a task holds the automata once.
     """
+    indexes = list(passage_indexes(items, item_id, item_text))
     schema = StructType([*docs.schema.fields, StructField(count, LongType())])
-    docs, indexes = _search_all_but_last(docs, items, item_id, item_text, text, "_earlier")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)
             texts = batch.column(at)
             found = [find_passages(index, texts) for index in indexes]
-            earlier = batch.column("_earlier").field("spans")
-            all_spans = zip(*(s.to_pylist() for s in (earlier, *(f.field("spans") for f in found))), strict=True)
-            spans = [_merged([s for own in each for s in own]) for each in all_spans]
+            spans = [_merged([s for own in each for s in own]) for each in zip(*(f.field("spans").to_pylist() for f in found), strict=True)]
             hit = np.array([sum(s["last"] - s["first"] for s in own) for own in spans], dtype=np.int64)
             stay = pa.array((hit == 0) | (hit * ONE_WORD_IN < found[0].field("n_words").to_numpy()))
             cut = _without(texts, pa.array(spans, found[0].field("spans").type)) if hit.any() else texts
-            batch = batch.set_column(at, text, cut.cast(texts.type)).drop_columns("_earlier")
-            yield batch.append_column(count, pa.array(hit)).filter(stay)
+            yield batch.set_column(at, text, cut.cast(texts.type)).append_column(count, pa.array(hit)).filter(stay)
 
     return docs.mapInArrow(clean, schema)
 
