@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from padron.plans import counts, family, groups, ingest, people, profile, quality
+from padron.plans import counts, family, groups, ingest, people, profile, quality, stored
 from padron.plans.profile import ownership_profile
 from padron.sources.register import Register
 
@@ -59,6 +59,27 @@ def test_profile_scans_are_pruned_and_filtered(spark, sf0001, capsys):
     assert "IsNotNull(persona)" in plan and "IsNotNull(vehiculo)" in plan
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _shuffled(plan: str) -> list[set[str]]:
+    """The names of the columns that each exchange of a formatted plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", plan)
+    return [set(re.findall(r"(\w+)#", i)) for i in inputs]
+
+
+def test_belongings_are_not_shuffled_with_names_and_maps(spark, sf0001, capsys, no_broadcast):
+    reg = Register(spark, sf0001)
+    moved = _shuffled(_plan(stored.stored_rows(reg.personas, reg.pertenencias, reg.vehiculos), capsys))
+    assert any("casa" in m for m in moved) and any("familiares" in m for m in moved)
+    assert not any("casa" in m and m & {"nombre", "familiares"} for m in moved)
+
+
 def test_bucketed_dimensions_are_not_shuffled(spark, sf0001, capsys):
     from padron.operators.layout import bucketed_copy
     from padron.session import unique_name

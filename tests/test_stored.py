@@ -5,6 +5,7 @@ from padron.operators import catalog
 from padron.plans import export, profile, stored
 from padron.schemas import VEHICULOS
 from padron.session import unique_name, work_path
+from padron.sources import text
 from padron.sources.register import Register
 from padron.sources.text import read_text, write_text
 from tests.compare import assert_same_bag, bag
@@ -128,6 +129,17 @@ def test_text_round_trip_of_awkward_values(spark):
     assert bag(read_text(spark, path, df.schema).collect()) == bag(df.collect())
 
 
+def test_text_files_are_compressed_and_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setitem(text.WRITE_OPTIONS, "maxRecordsPerFile", "30")
+    df = spark.range(100).coalesce(1)
+    path = work_path(spark, "t-text-files")
+    write_text(df, path)
+    files = spark.read.text(path).groupBy(F.input_file_name().alias("file")).count().collect()
+    assert sorted(f["count"] for f in files) == [10, 30, 30, 30]
+    assert all(f["file"].endswith(".csv.gz") for f in files)
+    assert bag(read_text(spark, path, df.schema).collect()) == bag(df.collect())
+
+
 def test_refresh_rerun_after_stop_before_drop(spark, sf0001):
     from padron.schemas import CLASSIFIED_PERSONAS
 
