@@ -23,5 +23,11 @@ def test_only_different_counts_are_changes(spark):
     assert changes.changed_rows(before, before).count() == changes.changed_rows(before.limit(0), after.limit(0)).count() == 0
 
 
+def test_map_keys_lie_together_when_rows_are_compared(spark):
+    rows = spark.createDataFrame([({"q": None, "p": 1},), ({},), (None,)], "m map<string,int>")
+    found = [r.m and (r.m["keys"], r.m["values"]) for r in changes._comparable(rows).collect()]
+    assert found == [(["p", "q"], [1, None]), ([], []), None]
+
+
 def test_preview_is_the_start_of_the_profile(spark, odd):
     assert_same_bag(profile.ownership_profile_preview_from(spark, odd), odd, profile.OWNERSHIP_PROFILE_PREVIEW_SQL)
