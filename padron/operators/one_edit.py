@@ -1,8 +1,8 @@
 """Texts that differ by one inserted, deleted or replaced character, without comparing pairs.
 
 Leave one character out of a text, and note where. Texts that become equal at the same place differ in
-that character alone; a text that is whole and equal to what is left of another one lacks that character. So each
-group of equal remainders holds only links, and has at most one member per character of the alphabet.
+that character alone; a text that is whole and equal to what is left of another one lacks that character.
+So texts and their remainders are brought together once, and each finds its links among its equals.
 Remainders are compared by four hashes modulo a prime, computed for all places of a text at once, so
 work grows with the length of a text and not with its square.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.operators.components import connected_components
@@ -23,7 +23,8 @@ PRIME = np.uint64(2**31 - 1)
 BASES = (1_003_162_753, 1_540_483_477, 625_341_585, 1_812_433_253)
 # Characters handled at once; it only bounds temporary arrays.
 BLOCK_CHARACTERS = 1 << 19
-PLACES = "place int, rest_a bigint, rest_b bigint, id bigint, left_out boolean, starts_run boolean"
+# What is left of a text, and the place of the character left out; a whole text has place -1.
+PLACES = "rest_a bigint, rest_b bigint, id bigint, place int, starts_run boolean"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -35,28 +36,26 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def _remainders(ids: np.ndarray, texts: list[str]) -> pa.RecordBatch:
-    """One row per character left out, and one per place where a whole text could have one more."""
+    """One row per character left out, and one per whole text."""
     sizes = np.array([len(t) for t in texts])
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)
     text, starts = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
     place = np.arange(len(codes)) - starts[text]
-    whole = np.repeat(np.arange(len(texts)), sizes + 1)
-    gap = np.arange(len(whole)) - (starts + np.arange(len(texts)))[whole]
     hashes = []
     for base in BASES:
         sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(base, int(sizes.max(initial=1)))[place] % PRIME)])
         total, before, after = sums[starts + sizes] - sums[starts], sums[:-1] - sums[starts][text], sums[starts + sizes][text] - sums[1:]
         # What follows the character moves up by one place.
         rest = (before + after % PRIME * np.uint64(pow(base, -1, int(PRIME)))) % PRIME
-        hashes.append(np.concatenate([rest, (total % PRIME)[whole]]))
+        hashes.append(np.concatenate([rest, total % PRIME]))
     repeats = np.append(False, codes[1:] == codes[:-1])[: len(codes)] & (place > 0)
     a, b = ((hashes[i] << np.uint64(31) | hashes[i + 1]).astype(np.int64) for i in (0, 2))
-    left_out = np.arange(len(a)) < len(codes)
     columns = [
-        np.concatenate([place, gap]).astype(np.int32), a, b, ids[np.concatenate([text, whole])], left_out,
-        np.concatenate([~repeats, np.zeros(len(whole), dtype=bool)]),
+        a, b, np.concatenate([ids[text], ids]),
+        np.concatenate([place, np.full(len(texts), -1)]).astype(np.int32),
+        np.concatenate([~repeats, np.zeros(len(texts), dtype=bool)]),
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["place", "rest_a", "rest_b", "id", "left_out", "starts_run"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["rest_a", "rest_b", "id", "place", "starts_run"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,18 +75,22 @@ def one_edit_groups(texts: DataFrame, text: str) -> DataFrame:
     # Numbered in order, so the smallest number of a group belongs to its smallest text.
     known = texts.orderBy(text).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     places = known.select("_id", text).mapInArrow(_places, PLACES)
-    groups = places.groupBy("place", "rest_a", "rest_b").agg(F.collect_list(F.struct("id", "left_out", "starts_run")).alias("members"))
-    groups = groups.where(F.size("members") > 1).select(
-        "members",
-        F.size(F.filter("members", lambda m: m["left_out"])).alias("n"),
+    equal = Window.partitionBy("rest_a", "rest_b")
+    same_place = Window.partitionBy("rest_a", "rest_b", "place")
+    is_whole = F.col("place") == -1
+    member = places.select(
+        "id", "place", "starts_run",
+        F.count("*").over(same_place).alias("n"),
+        F.min("id").over(same_place).alias("first"),
+        F.min("id").over(equal).alias("first_equal"),
+        F.max(is_whole).over(equal).alias("lacks_one"),
         # A character of a run can be left out at any of its places; one of them counts.
-        F.size(F.filter("members", lambda m: m["starts_run"])).alias("longer"),
-        F.array_min(F.transform("members", lambda m: m["id"])).alias("centre"),
+        F.count_if("starts_run").over(equal).alias("longer"),
     )
-    lacks_one = F.size("members") > F.col("n")
-    member = groups.select("n", "longer", "centre", lacks_one.alias("lacks_one"), F.explode("members").alias("m"))
-    own = F.when(F.col("m.left_out"), F.col("n") - 1 + (F.col("m.starts_run") & F.col("lacks_one")).cast("int")).otherwise(F.col("longer"))
-    member = member.select("m.id", "centre", own.cast("bigint").alias("links")).checkpoint()
+    own = F.when(is_whole, F.col("longer")).otherwise(F.col("n") - 1 + (F.col("starts_run") & F.col("lacks_one")).cast("int"))
+    # Only a whole text links remainders of different places.
+    centre = F.when(F.col("lacks_one"), F.col("first_equal")).otherwise(F.col("first"))
+    member = member.select("id", centre.alias("centre"), own.alias("links")).where("links > 0").checkpoint()
     links = member.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(member, "id", "centre")
     linked = links.join(roots, F.col("id") == F.col("node")).select("id", "links", "root")

@@ -1,7 +1,9 @@
 from collections import Counter
 
+import pyarrow as pa
+
 from padron.operators.joins import CONF_ROWS_PER_TASK
-from padron.operators.one_edit import one_edit_groups
+from padron.operators.one_edit import _places, one_edit_groups
 from padron.plans import names
 
 
@@ -68,3 +70,9 @@ def test_one_error_in_short_and_long_names(spark):
     assert {t: n for t, (n, _) in found.items()} == {t: len(n) for t, n in near.items() if n}
     assert found["ana"][1] == found["😀no"][1] == "a" and found[long][1] == min(long, long[:4_000] + long[4_001:])
     assert one_edit_groups(spark.createDataFrame([], "nombre string"), "nombre").count() == 0
+
+
+def test_a_text_gives_a_row_per_character_and_one_for_itself():
+    batch = pa.RecordBatch.from_pydict({"id": [0, 1, 2], "text": ["ana", "", "eva maría"]})
+    rows = pa.Table.from_batches(_places([batch])).group_by("id").aggregate([([], "count_all")]).to_pydict()
+    assert dict(zip(rows["id"], rows["count_all"])) == {0: 4, 1: 1, 2: 10}
