@@ -80,6 +80,13 @@ def test_belongings_are_not_shuffled_with_names_and_maps(spark, sf0001, capsys,
     assert not any("casa" in m and m & {"nombre", "familiares"} for m in moved)
 
 
+def test_belongings_are_not_shuffled_with_names_and_places(spark, sf0001, capsys, no_broadcast):
+    reg = Register(spark, sf0001)
+    moved = _shuffled(_plan(profile.ownership_profile_with_address(reg.personas, reg.pertenencias, reg.vehiculos, reg.domicilios), capsys))
+    assert any("casa" in m for m in moved) and any("provincia" in m for m in moved)
+    assert not any("casa" in m and m & {"nombre", "provincia"} for m in moved)
+
+
 def test_bucketed_dimensions_are_not_shuffled(spark, sf0001, capsys):
     from padron.operators.layout import bucketed_copy
     from padron.session import unique_name
