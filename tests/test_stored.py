@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron.operators import catalog
-from padron.plans import export, profile, stored
+from padron.plans import export, profile, refresh, stored
 from padron.schemas import VEHICULOS
 from padron.session import unique_name, work_path
 from padron.sources import text
@@ -140,6 +140,19 @@ def test_text_files_are_compressed_and_hold_a_bounded_number_of_rows(spark, monk
     assert bag(read_text(spark, path, df.schema).collect()) == bag(df.collect())
 
 
+EXPORTING = [
+    (stored, stored.retype_column_from),
+]
+
+
+@pytest.mark.parametrize("module, job", EXPORTING, ids=lambda v: getattr(v, "__name__", ""))
+def test_exported_text_is_compressed(spark, sf0001, tmp_path, monkeypatch, module, job):
+    monkeypatch.setattr(module, "work_path", lambda _, label: f"{tmp_path}/{label}")
+    job(spark, sf0001)
+    files = [f.name for f in tmp_path.glob("*-export/part-*")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_refresh_rerun_after_stop_before_drop(spark, sf0001):
     from padron.schemas import CLASSIFIED_PERSONAS
 
