@@ -143,6 +143,7 @@ def test_text_files_are_compressed_and_hold_a_bounded_number_of_rows(spark, monk
 EXPORTING = [
     (stored, stored.retype_column_from),
     (stored, stored.personas_table_load_from),
+    (stored, stored.family_classification_from),
 ]
 
 
