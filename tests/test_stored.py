@@ -144,6 +144,7 @@ EXPORTING = [
     (stored, stored.retype_column_from),
     (stored, stored.personas_table_load_from),
     (stored, stored.family_classification_from),
+    (stored, stored.stored_table_query_from),
 ]
 
 
