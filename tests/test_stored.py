@@ -145,6 +145,7 @@ EXPORTING = [
     (stored, stored.personas_table_load_from),
     (stored, stored.family_classification_from),
     (stored, stored.stored_table_query_from),
+    (stored, stored.refresh_gate_from),
 ]
 
 
