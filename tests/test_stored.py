@@ -146,6 +146,7 @@ EXPORTING = [
     (stored, stored.family_classification_from),
     (stored, stored.stored_table_query_from),
     (stored, stored.refresh_gate_from),
+    (refresh, refresh.source_files_refresh_from),
 ]
 
 
