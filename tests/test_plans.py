@@ -73,9 +73,10 @@ def _shuffled(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", i)) for i in inputs]
 
 
-def test_belongings_are_not_shuffled_with_names_and_maps(spark, sf0001, capsys, no_broadcast):
+@pytest.mark.parametrize("rows", [stored.stored_rows])
+def test_belongings_are_not_shuffled_with_names_and_maps(spark, sf0001, capsys, no_broadcast, rows):
     reg = Register(spark, sf0001)
-    moved = _shuffled(_plan(stored.stored_rows(reg.personas, reg.pertenencias, reg.vehiculos), capsys))
+    moved = _shuffled(_plan(rows(reg.personas, reg.pertenencias_raw, reg.vehiculos), capsys))
     assert any("casa" in m for m in moved) and any("familiares" in m for m in moved)
     assert not any("casa" in m and m & {"nombre", "familiares"} for m in moved)
 
