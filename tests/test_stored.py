@@ -147,6 +147,7 @@ EXPORTING = [
     (stored, stored.stored_table_query_from),
     (stored, stored.refresh_gate_from),
     (refresh, refresh.source_files_refresh_from),
+    (export, export.ownership_profile_export_from),
 ]
 
 
