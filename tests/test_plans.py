@@ -73,7 +73,7 @@ def _shuffled(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", i)) for i in inputs]
 
 
-@pytest.mark.parametrize("rows", [stored.stored_rows])
+@pytest.mark.parametrize("rows", [stored.stored_rows, ownership_profile])
 def test_belongings_are_not_shuffled_with_names_and_maps(spark, sf0001, capsys, no_broadcast, rows):
     reg = Register(spark, sf0001)
     moved = _shuffled(_plan(rows(reg.personas, reg.pertenencias_raw, reg.vehiculos), capsys))
