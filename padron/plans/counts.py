@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import family_label, gender_label, ownership_label
-from padron.operators.joins import balanced_join, keep_row_identity
+from padron.operators.joins import balanced_join, in_bounded_tasks, keep_row_identity
 from padron.plans.profile import bridge_hot_keys, matched_pairs
 from padron.sources.register import Register
 
@@ -30,13 +30,16 @@ def _known_vehicle_rows(pertenencias: DataFrame, vehiculos: DataFrame, hot: dict
     )
 
 
-def _known_vehicle_pairs(pertenencias: DataFrame, vehiculos: DataFrame, hot: dict) -> DataFrame:
-    """Rows per (persona, vehiculo) of belongings whose vehicle exists, as column ``n``."""
-    return (
-        _known_vehicle_rows(pertenencias, vehiculos, hot, ())
-        .groupBy("persona", "vehiculo")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def vehicles_per_key(pertenencias: DataFrame, vehiculos: DataFrame, hot: dict) -> DataFrame:
+    """Per person key of belongings whose vehicle exists: those rows and their distinct vehicles."""
+
+    def per_pair(rows: DataFrame, hot_vehicles: dict) -> DataFrame:
+        pairs = rows.groupBy("persona", "vehiculo").agg(F.count(F.lit(1)).alias("n"))
+        return balanced_join(pairs, vehiculos.select("n_serie"), "vehiculo", "n_serie", how="left_semi", hot=hot_vehicles)
+
+    rows = pertenencias.select("persona", "vehiculo").where(F.col("persona").isNotNull() & F.col("vehiculo").isNotNull())
+    pairs = in_bounded_tasks(rows, "vehiculo", hot.get("vehiculo"), pertenencias.count(), per_pair)
+    return pairs.groupBy("persona").agg(F.sum("n").alias("filas"), F.count(F.lit(1)).alias("vehiculos"))
 
 
 def _with_person(rows: DataFrame, personas: DataFrame, columns: tuple[str, ...], hot: dict) -> DataFrame:
@@ -80,14 +83,10 @@ def family_class_counts(personas: DataFrame, pertenencias: DataFrame, vehiculos:
 
 def vehicles_per_owner(personas: DataFrame, pertenencias: DataFrame, vehiculos: DataFrame, hot: dict | None = None) -> DataFrame:
     """Per owner with matches: matched belonging rows and distinct matched vehicles."""
-    hot = hot or {}
-    per_pair = _known_vehicle_pairs(pertenencias, vehiculos, hot)
-    owned = balanced_join(
-        per_pair, personas.select("id_persona"), "persona", "id_persona", how="left_semi", hot=hot.get("persona")
-    )
-    return owned.groupBy(F.col("persona").alias("id_persona")).agg(
-        F.sum("n").cast("bigint").alias("filas"),
-        F.count(F.lit(1)).alias("vehiculos"),
+    owners = vehicles_per_key(pertenencias, vehiculos, hot or {})
+    people = personas.select("id_persona")
+    return owners.join(people, owners["persona"] == people["id_persona"], "left_semi").select(
+        F.col("persona").alias("id_persona"), "filas", "vehiculos"
     )
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from padron.operators import joins
 from padron.plans import counts, family, groups, ingest, people, profile, quality, stored
 from padron.plans.profile import ownership_profile
 from padron.sources.register import Register
@@ -88,6 +89,20 @@ def test_belongings_are_not_shuffled_with_names_and_places(spark, sf0001, capsys
     assert not any("casa" in m and m & {"nombre", "provincia"} for m in moved)
 
 
+GROUPING = [
+    counts.vehicles_per_owner_from,
+]
+
+
+@pytest.mark.parametrize("job", GROUPING, ids=lambda j: j.__name__)
+def test_pairs_are_grouped_in_more_tasks_when_there_are_more_rows(spark, sf0001, capsys, monkeypatch, job):
+    rows = Register(spark, sf0001).pertenencias.count()
+    monkeypatch.setattr(joins, "GROUPED_ROWS_PER_TASK", rows // 40)
+    plan = _plan(job(spark, sf0001), capsys)
+    tasks = -(-rows // (rows // 40))
+    assert re.search(rf"hashpartitioning\(vehiculo#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
 def test_bucketed_dimensions_are_not_shuffled(spark, sf0001, capsys):
     from padron.operators.layout import bucketed_copy
     from padron.session import unique_name
