@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.labels import fold_text
-from padron.operators.joins import balanced_join, find_hot_keys, keep_row_identity
+from padron.operators.joins import balanced_join, find_hot_keys, in_bounded_tasks, keep_row_identity
 from padron.plans.profile import bridge_hot_keys
 from padron.session import work_path
 from padron.sources.register import Register
@@ -78,19 +78,22 @@ def duplicate_belongings(pertenencias: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_belongings(pertenencias: DataFrame) -> DataFrame:
+def conflicting_belongings(pertenencias: DataFrame, hot: dict | None = None) -> DataFrame:
     """Person-vehicle pairs recorded with two or more distinct (casa, ordenador) combinations.
 
     A first aggregation counts rows per pair and flag combination (NULL a value of its own); a
     second one counts the combinations per pair and adds their rows.
     """
-    pairs = pertenencias.where(F.col("persona").isNotNull() & F.col("vehiculo").isNotNull())
-    per_flags = pairs.groupBy("persona", "vehiculo", "casa", "ordenador").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_flags.groupBy("persona", "vehiculo")
-        .agg(F.count(F.lit(1)).alias("variantes"), F.sum("n").alias("filas"))
-        .where(F.col("variantes") >= 2)
+
+    def per_pair(rows: DataFrame, _hot: dict) -> DataFrame:
+        per_flags = rows.groupBy("persona", "vehiculo", "casa", "ordenador").agg(F.count(F.lit(1)).alias("n"))
+        return per_flags.groupBy("persona", "vehiculo").agg(F.count(F.lit(1)).alias("variantes"), F.sum("n").alias("filas"))
+
+    rows = pertenencias.select("persona", "vehiculo", "casa", "ordenador").where(
+        F.col("persona").isNotNull() & F.col("vehiculo").isNotNull()
     )
+    pairs = in_bounded_tasks(rows, "vehiculo", (hot or {}).get("vehiculo"), pertenencias.count(), per_pair)
+    return pairs.where(F.col("variantes") >= 2)
 
 
 def current_belongings(pertenencias: DataFrame) -> DataFrame:
@@ -247,4 +250,5 @@ def duplicate_belongings_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_belongings_from(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with conflicting flags in the register in ``folder``."""
-    return conflicting_belongings(Register(spark, folder).pertenencias)
+    bridge = Register(spark, folder).pertenencias_raw
+    return conflicting_belongings(bridge, find_hot_keys(bridge, ["vehiculo"]))
